@@ -2,16 +2,15 @@
 
 Each streaming job reads ``incident_feed`` as a stream, runs until
 everything present is processed, and returns its sink as a table. Sinks
-live under the warehouse (:func:`blotter.session.output_root`) and stream
-checkpoints under ``spark.checkpoint.dir``, both keyed by the input
-folder, so running a job again resumes from its checkpoint: rows already
+live under the warehouse (:func:`blotter.session.output_root`, keyed by the
+input folder) and checkpoints under ``spark.checkpoint.dir``, keyed by the
+sink, so running a job again resumes from its checkpoint: rows already
 counted are not counted twice.
 """
 
 from __future__ import annotations
 
 import hashlib
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,9 +27,10 @@ LAYOUT = "v1"
 
 
 def _locations(spark: SparkSession, tables_dir: str, name: str) -> tuple[str, str]:
-    key = hashlib.sha1(os.path.abspath(tables_dir).encode()).hexdigest()[:12]
-    checkpoint = f"{checkpoint_root(spark)}/blotter-streams/{key}/{name}-{LAYOUT}"
+    """Sink and checkpoint of a job; the checkpoint is keyed by the sink, so the two always go together."""
     sink = f"{output_root(spark, tables_dir)}/streams/{name}-{LAYOUT}"
+    key = hashlib.sha1(sink.encode()).hexdigest()[:16]
+    checkpoint = f"{checkpoint_root(spark)}/blotter-streams/{key}/{name}-{LAYOUT}"
     return sink, checkpoint
 
 
