@@ -139,13 +139,14 @@ def cardinalities(df: DataFrame, columns: list[str] = CATEGORICAL_COLUMNS) -> Da
 
 
 def approx_cardinalities(df: DataFrame, columns: list[str] = CATEGORICAL_COLUMNS + ["address"],
-                         rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimates of distinct non-null values per column, in one pass.
+                         lg_k: int = 14) -> DataFrame:
+    """HyperLogLog sketch estimates of distinct non-null values per column, in one pass.
 
-    Memory per column is fixed by ``rsd`` (relative standard deviation),
-    whatever the number of rows or distinct values.
+    Uses Apache DataSketches HLL with ``2**lg_k`` buckets: a fixed 16 KB per
+    column at the default (about 0.8% relative error), exact for small
+    counts, and mergeable across partitions before the final estimate.
     """
-    est = df.agg(*[F.approx_count_distinct(F.col(c), rsd).alias(f"a{i}") for i, c in enumerate(columns)])
+    est = df.agg(*[F.hll_sketch_estimate(F.hll_sketch_agg(F.col(c), lg_k)).alias(f"a{i}") for i, c in enumerate(columns)])
     rows = F.array(
         *[F.struct(F.lit(c).alias("column"), F.col(f"a{i}").alias("approx_distinct")) for i, c in enumerate(columns)]
     )
