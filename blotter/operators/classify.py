@@ -90,13 +90,8 @@ def split_summary(split: DataFrame) -> DataFrame:
     )
 
 
-def vocabulary(train: DataFrame, size: int = VOCABULARY_SIZE) -> DataFrame:
-    """The ``size`` terms with the highest corpus count over ``train``'s terms.
-
-    Ties go to the lower term in code-point order; ``position`` is 0-based.
-    A grouped count with map-side combine, then a top-k of ``size`` rows.
-    """
-    counts = train.select(F.explode(_terms_of(F.col("description"))).alias("term")).groupBy("term").agg(
+def _top_terms(with_terms: DataFrame, size: int) -> DataFrame:
+    counts = with_terms.select(F.explode("terms").alias("term")).groupBy("term").agg(
         F.count(F.lit(1)).alias("corpus_count")
     )
     order = [F.col("corpus_count").desc(), F.col("term")]
@@ -105,6 +100,15 @@ def vocabulary(train: DataFrame, size: int = VOCABULARY_SIZE) -> DataFrame:
     return top.withColumn("position", (F.row_number().over(Window.orderBy(*order)) - 1).cast("int"))
 
 
+def vocabulary(train: DataFrame, size: int = VOCABULARY_SIZE) -> DataFrame:
+    """The ``size`` terms with the highest corpus count over ``train``'s terms.
+
+    Ties go to the lower term in code-point order; ``position`` is 0-based.
+    A grouped count with map-side combine, then a top-k of ``size`` rows.
+    """
+    return _top_terms(train.select(_terms_of(F.col("description")).alias("terms")), size)
+
+
 def tfidf_weights(train: DataFrame, vocab: DataFrame, row_id: str = "incident_id") -> DataFrame:
     """``(row_id, term, weight)`` for every training row and vocabulary term in it.
 
@@ -160,29 +164,30 @@ def fit_classifier(train: DataFrame, estimator: str = "naive_bayes", vocabulary_
                    seed: int = SPLIT_SEED) -> PipelineModel:
     """Fit terms -> TF-IDF -> classifier on ``(description, category)`` rows.
 
+    Terms are derived once and kept (memory, spilling to disk) for the
+    vocabulary count and the fitting passes (IDF, label index, estimator).
     The vocabulary (at most ``vocabulary_size`` terms) and the label list are
     the only things collected to the driver; both are bounded model metadata.
     """
-    vocab_rows = vocabulary(train, vocabulary_size).orderBy("position").select("term").collect()
-    vocab = [r["term"] for r in vocab_rows]
-    if not vocab:
-        raise ValueError("no terms in the training rows")
     terms_stage = _terms_stage()
-    counter = CountVectorizerModel.from_vocabulary(vocab, inputCol="terms", outputCol="tf")
-    # Term-frequency vectors feed three passes (IDF, label index, estimator);
-    # keep them for the duration of the fit instead of re-deriving them.
-    tf = counter.transform(terms_stage.transform(train.select("description", "category"))).select("category", "tf")
-    tf = tf.persist(StorageLevel.MEMORY_AND_DISK)
+    with_terms = terms_stage.transform(train.select("description", "category")).select("category", "terms")
+    with_terms = with_terms.persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        vocab = [r["term"] for r in _top_terms(with_terms, vocabulary_size).collect()]
+        if not vocab:
+            raise ValueError("no terms in the training rows")
+        counter = CountVectorizerModel.from_vocabulary(vocab, inputCol="terms", outputCol="tf")
+        tf = counter.transform(with_terms)
         idf = IDF(inputCol="tf", outputCol="idf_raw", minDocFreq=0).fit(tf)
         scale = ElementwiseProduct(scalingVec=Vectors.dense([v + 1.0 for v in idf.idf.toArray()]),
                                    inputCol="tf", outputCol="tfidf")
         normalizer = Normalizer(inputCol="tfidf", outputCol="features", p=2.0)
-        indexer = StringIndexer(inputCol="category", outputCol="label", stringOrderType="frequencyDesc").fit(tf)
+        indexer = StringIndexer(inputCol="category", outputCol="label", stringOrderType="frequencyDesc").fit(
+            with_terms)
         features = normalizer.transform(scale.transform(tf))
         clf = make_estimator(estimator, seed).fit(indexer.transform(features))
     finally:
-        tf.unpersist()
+        with_terms.unpersist()
     to_label = IndexToString(inputCol="prediction", outputCol="predicted_label", labels=indexer.labels)
     return PipelineModel(stages=[terms_stage, counter, scale, normalizer, clf, to_label])
 

@@ -87,22 +87,16 @@ def train_incident_classifier(spark: SparkSession, tables_dir: str, estimator: s
     """Fit the TF-IDF classifier on the training split, save it, and score the test split.
 
     Returns one row: train rows, test rows, distinct training labels and
-    test accuracy.
+    test accuracy. Fitting is eager, so the row holds computed figures.
     """
     target = path or model_path(spark, tables_dir)
     train = _side(spark, tables_dir, "train")
     model = _fit_and_save(spark, train, target, estimator)
-    acc = _test_accuracy(spark, tables_dir, model)
-    sizes = clf.split_summary(split_rows(spark, tables_dir)).select("train_rows")
-    classes = train.agg(F.count_distinct("category").alias("classes"))
-    return (
-        sizes.select("train_rows", classes.select("classes").scalar().alias("classes"))
-        .select(
-            "train_rows",
-            acc.select("test_rows").scalar().alias("test_rows"),
-            "classes",
-            acc.select("accuracy").scalar().alias("accuracy"),
-        )
+    acc = _test_accuracy(spark, tables_dir, model).first()
+    sizes = train.agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("category").alias("classes")).first()
+    return spark.createDataFrame(
+        [(sizes["rows"], acc["test_rows"], sizes["classes"], acc["accuracy"])],
+        "train_rows bigint, test_rows bigint, classes bigint, accuracy double",
     )
 
 

@@ -142,3 +142,16 @@ def test_classification_report_worked_example(spark):
     assert (acc["test_rows"], acc["correct"], acc["accuracy"]) == (4, 2, 0.5)
     empty = clf.accuracy(scored.where("false")).first()
     assert (empty["test_rows"], empty["accuracy"]) == (0, 0.0)
+
+
+def test_forest_meets_floor_and_explains(spark, data_root, tmp_path):
+    tables_dir = f"{data_root}/sf0.01"
+    row = classifier.train_forest_classifier(spark, tables_dir, path=str(tmp_path / "forest")).first()
+    assert (row["trees"], row["max_depth"]) == (100, 30)
+    assert row["accuracy"] >= 0.70
+    model = PipelineModel.load(str(tmp_path / "forest"))
+    top = clf.feature_importances(model, 20)
+    vocab = set(clf.model_vocabulary(model))
+    assert len(top) == 20 and all(t in vocab and v >= 0 for t, v in top)
+    assert [v for _, v in top] == sorted((v for _, v in top), reverse=True)
+    assert abs(sum(model.stages[4].featureImportances.toArray()) - 1.0) < 1e-9
