@@ -60,16 +60,16 @@ def merge_batch(spark: SparkSession, path: str, batch: DataFrame, key: str = "in
     ensure_checkpoint_dir(spark)
     incoming = latest_versions(batch, key, order).withColumn(BUCKET, bucket_of(key, buckets))
     if not _exists(spark, path):
-        merged = incoming
-    else:
-        # Bucket numbers are bounded by `buckets`; collecting them lets the
-        # stored side be read with partition pruning.
-        touched = [r[0] for r in incoming.select(BUCKET).distinct().collect()]
-        if not touched:
-            return
-        stored = spark.read.schema(incoming.schema).parquet(path).where(F.col(BUCKET).isin(touched))
-        merged = latest_versions(stored.unionByName(incoming), key, order)
-    merged = merged.checkpoint(eager=True)
+        # Nothing stored yet: the batch's latest rows are the table.
+        incoming.write.mode("overwrite").partitionBy(BUCKET).parquet(path)
+        return
+    # Bucket numbers are bounded by `buckets`; collecting them lets the
+    # stored side be read with partition pruning.
+    touched = [r[0] for r in incoming.select(BUCKET).distinct().collect()]
+    if not touched:
+        return
+    stored = spark.read.schema(incoming.schema).parquet(path).where(F.col(BUCKET).isin(touched))
+    merged = latest_versions(stored.unionByName(incoming), key, order).checkpoint(eager=True)
     (
         merged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
