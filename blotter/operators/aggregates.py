@@ -154,6 +154,9 @@ def _cross_counts(df: DataFrame, row_key: str, ranked: list[str], value_col: str
     One grouped aggregate of conditional counts, like a pivot on known
     values, then unfolded into one row per (key, value).
     """
+    if not ranked:
+        schema = f"{row_key} string, {value_col} string, {value_col}_rank int, incidents bigint"
+        return df.sparkSession.createDataFrame([], schema)
     counts = df.where(F.col(row_key).isNotNull()).groupBy(row_key).agg(
         *[F.count_if(F.col(value_col) == F.lit(v)).alias(f"c{i}") for i, v in enumerate(ranked)]
     )
@@ -167,9 +170,6 @@ def _cross_counts(df: DataFrame, row_key: str, ranked: list[str], value_col: str
             for i, v in enumerate(ranked)
         ]
     )
-    if not ranked:
-        schema = f"{row_key} string, {value_col} string, {value_col}_rank int, incidents bigint"
-        return df.sparkSession.createDataFrame([], schema)
     return counts.select(row_key, F.inline(rows))
 
 

@@ -192,6 +192,19 @@ def fit_classifier(train: DataFrame, estimator: str = "naive_bayes", vocabulary_
     return PipelineModel(stages=[terms_stage, counter, scale, normalizer, clf, to_label])
 
 
+def load_model(path: str) -> PipelineModel | None:
+    """The model saved at ``path``, or None when nothing is saved there.
+
+    Scoring with None gives every described row ``Unknown`` and level 0.
+    """
+    try:
+        return PipelineModel.load(path)
+    except Exception as exc:
+        if "does not exist" in str(exc) or "PATH_NOT_FOUND" in str(exc) or "FileNotFound" in type(exc).__name__:
+            return None
+        raise
+
+
 def model_labels(model: PipelineModel) -> list[str]:
     return list(model.stages[-1].getLabels())
 

@@ -23,7 +23,8 @@ FEED_COLUMNS = [
     ("received_at", "received_at", T.TimestampNTZType()),
 ]
 
-# Header names of the same columns in a CSV export of the feed.
+# Header names of the same columns in a CSV export of the feed. The id and
+# arrival-time columns are optional in a CSV export.
 CSV_HEADERS = {
     "incident_id": "IncidentId",
     "dates": "Dates",
@@ -37,6 +38,7 @@ CSV_HEADERS = {
     "longitude_x": "Longitude (X)",
     "received_at": "ReceivedAt",
 }
+CSV_OPTIONAL = ["incident_id", "address", "received_at"]
 
 FEED_SCHEMA = T.StructType([T.StructField(src, typ, True) for src, _, typ in FEED_COLUMNS])
 
@@ -80,22 +82,31 @@ def read_incidents_csv(spark: SparkSession, path: str) -> DataFrame:
 
     Every field is read as text (no inference) and cast afterwards; doubled
     quotes inside quoted fields are honoured, so commas in descriptions stay.
+    Without an ``IncidentId`` column the id is a 64-bit hash of the row's raw
+    fields (identical rows share it); missing ``Address`` or ``ReceivedAt``
+    columns read as null.
     """
     text = (
         spark.read.option("header", True)
         .option("escape", '"')
-        .option("multiLine", False)
         .option("inferSchema", False)
         .option("nullValue", None)
         .option("emptyValue", "")
         .csv(path)
     )
-    _require_columns(text.columns, list(CSV_HEADERS.values()), path)
-    renamed = text.select(*[F.col(f"`{h}`").alias(src) for src, h in CSV_HEADERS.items()])
-    typed = renamed.select(
-        *[
-            (null_missing(F.col(src)).try_cast(typ) if not isinstance(typ, T.StringType) else F.col(src)).alias(src)
-            for src, _, typ in FEED_COLUMNS
-        ]
-    )
-    return clean_feed(typed)
+    required = [h for src, h in CSV_HEADERS.items() if src not in CSV_OPTIONAL]
+    _require_columns(text.columns, required, path)
+    raw_fields = [F.col(f"`{h}`") for h in text.columns]
+    cols = []
+    for src, _, typ in FEED_COLUMNS:
+        header = CSV_HEADERS[src]
+        if header in text.columns:
+            c = F.col(f"`{header}`")
+            if not isinstance(typ, T.StringType):
+                c = null_missing(c).try_cast(typ)
+        elif src == "incident_id":
+            c = F.xxhash64(*raw_fields)
+        else:
+            c = F.lit(None).cast(typ)
+        cols.append(c.alias(src))
+    return clean_feed(text.select(*cols))
