@@ -263,3 +263,36 @@ def severity_colours(df: DataFrame, taxonomy: SeverityTaxonomy) -> DataFrame:
         .select("severity", taxonomy.colour(F.col("severity")).alias("colour"), "rows")
         .orderBy("severity")
     )
+
+
+def district_category_trend(df: DataFrame) -> DataFrame:
+    """Incidents per (district, category, month) present, all three non-null."""
+    return (
+        df.where(F.col("district").isNotNull() & F.col("category").isNotNull() & F.col("year_month").isNotNull())
+        .groupBy("district", "category", "year_month")
+        .agg(_count().alias("incidents"))
+        .orderBy("district", "category", "year_month")
+    )
+
+
+def arrival_delays(df: DataFrame, late_after_days: int = 30) -> DataFrame:
+    """How long records take to arrive, per event month.
+
+    For rows with a parsed time: ``rows``, ``late_rows`` (received more than
+    ``late_after_days`` days after the event), mean delay in hours and the
+    longest delay in whole days. Informs the lateness allowance of streams.
+    """
+    delay_s = F.unix_micros(F.col("received_at").cast("timestamp")) - F.unix_micros(F.col("ts").cast("timestamp"))
+    timed = df.where(F.col("ts").isNotNull() & F.col("received_at").isNotNull()).select(
+        "year_month", (delay_s / F.lit(1_000_000.0)).alias("delay_s")
+    )
+    return (
+        timed.groupBy("year_month")
+        .agg(
+            _count().alias("rows"),
+            F.count_if(F.col("delay_s") > F.lit(late_after_days * 86400.0)).alias("late_rows"),
+            (F.avg("delay_s") / F.lit(3600.0)).alias("mean_delay_hours"),
+            F.floor(F.max("delay_s") / F.lit(86400.0)).cast("long").alias("max_delay_days"),
+        )
+        .orderBy("year_month")
+    )

@@ -35,6 +35,12 @@ LINE_FIELDS = [
 # Labels that end the multi-line narrative when they start a line.
 DESCRIPTION_END_LABELS = ["Police District", "Resolution", "Suspect Description"]
 
+# Error texts recorded per report.
+NOT_UTF8 = "content is not valid UTF-8"
+NO_TEXT = "no text"
+NO_LABELS = "no labelled field found"
+BAD_COORDINATES = "coordinates are not numbers"
+
 EXTRACTED_COLUMNS = [
     "path", "report_number", "date_text", "ts", "officer", "address", "latitude", "longitude",
     "description", "district", "resolution", "day_of_week", "error",
@@ -73,19 +79,21 @@ def coordinate_parts(text: Column) -> tuple[Column, Column, Column]:
     return matched, a, b
 
 
-def decode_text_pages(files: DataFrame) -> DataFrame:
+def decode_text_pages(files: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """``(path, content)`` rows to ``(path, text, error)`` for UTF-8 page files.
 
     Pages are the pieces between form feeds; the text is each page followed
-    by a newline. Invalid UTF-8 gives a null text and an error.
+    by a newline. Invalid UTF-8 gives a null text and an error. Columns named
+    in ``keep`` are carried through.
     """
     raw = F.col("content").cast("string")
     valid = F.is_valid_utf8(raw)
     text = F.concat(F.replace(raw, F.lit("\f"), F.lit("\n")), F.lit("\n"))
     return files.select(
         "path",
+        *(keep or []),
         F.when(valid, text).alias("text"),
-        F.when(~valid, F.lit("content is not valid UTF-8")).alias("error"),
+        F.when(~valid, F.lit(NOT_UTF8)).alias("error"),
     )
 
 
@@ -145,12 +153,13 @@ def scan_report_folder(spark: SparkSession, folder: str) -> DataFrame:
     return files.select("path", F.col("modificationTime").alias("modification_time"), "length", "content")
 
 
-def extract_fields(decoded: DataFrame) -> DataFrame:
+def extract_fields(decoded: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """``(path, text, error)`` rows to one structured row per report.
 
     ``error`` keeps a decoding error, else says when no label matched or
     when the coordinates are not numbers (then both coordinates are null and
-    the other fields are kept).
+    the other fields are kept). Columns named in ``keep`` are carried through
+    after ``path``.
     """
     text = F.col("text")
     fields = {name: line_field(text, label) for name, label in LINE_FIELDS}
@@ -165,12 +174,13 @@ def extract_fields(decoded: DataFrame) -> DataFrame:
     ts = parse_timestamp(fields["date_text"], REPORT_FORMATS)
     error = (
         F.when(F.col("error").isNotNull(), F.col("error"))
-        .when(text.isNull(), F.lit("no text"))
-        .when(~any_field, F.lit("no labelled field found"))
-        .when(matched & ~numeric, F.lit("coordinates are not numbers"))
+        .when(text.isNull(), F.lit(NO_TEXT))
+        .when(~any_field, F.lit(NO_LABELS))
+        .when(matched & ~numeric, F.lit(BAD_COORDINATES))
     )
     return decoded.select(
         "path",
+        *(keep or []),
         fields["report_number"].alias("report_number"),
         fields["date_text"].alias("date_text"),
         ts.alias("ts"),
@@ -184,3 +194,22 @@ def extract_fields(decoded: DataFrame) -> DataFrame:
         day_name(ts).alias("day_of_week"),
         error.alias("error"),
     )
+
+
+def file_status(files: DataFrame) -> DataFrame:
+    """Each listed file's outcome, with its modification time, in one narrow pass.
+
+    ``skipped`` (not ``.pdf``), ``undecodable``, ``no labels``,
+    ``bad coordinates`` or ``ok``.
+    """
+    keep = ["modification_time"]
+    extracted = extract_fields(decode_text_pages(files, keep), keep)
+    status = (
+        F.when(~F.col("path").endswith(".pdf"), F.lit("skipped"))
+        .when(F.col("error") == F.lit(NOT_UTF8), F.lit("undecodable"))
+        .when(F.col("error") == F.lit(NO_LABELS), F.lit("no labels"))
+        .when(F.col("error") == F.lit(BAD_COORDINATES), F.lit("bad coordinates"))
+        .when(F.col("error").isNotNull(), F.lit("other error"))
+        .otherwise(F.lit("ok"))
+    )
+    return extracted.select("path", "modification_time", status.alias("status"))

@@ -193,3 +193,8 @@ def filter_severities(spark: SparkSession, tables_dir: str, levels: Sequence[int
 def located_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Incidents that have both coordinates."""
     return filters.with_coordinates(enriched_incidents(spark, tables_dir))
+
+
+def district_category_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly counts per district and category over the whole table."""
+    return agg.district_category_trend(enriched_incidents(spark, tables_dir))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.functions.times import FEED_FORMATS, date_part_columns, parse_timestamp
+from blotter.operators.aggregates import arrival_delays
 from blotter.plans.common import enriched_incidents
 from blotter.session import output_root
 from blotter.sources import tables
@@ -51,3 +52,8 @@ def load_enriched_incidents(spark: SparkSession, tables_dir: str, path: str | No
     target = path or enriched_table_path(spark, tables_dir)
     write_table(enriched, target, partition_by=["year"])
     return read_table_like(spark, target, enriched)
+
+
+def late_arrival_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per event month: rows, rows received over 30 days late, mean and longest delay."""
+    return arrival_delays(enriched_incidents(spark, tables_dir))

@@ -73,3 +73,13 @@ def process_report_files(spark: SparkSession, tables_dir: str, path: str | None
     target = path or f"{output_root(spark, tables_dir)}/reports"
     write_table(reports, target)
     return spark.read.schema(reports.schema).parquet(target).select(*CLASSIFIED_COLUMNS)
+
+
+def report_error_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Report files per month of their file time and outcome, to watch the folder's quality."""
+    status = rep.file_status(tables.report_files(spark, tables_dir))
+    return (
+        status.groupBy(F.date_format("modification_time", "yyyy-MM").alias("month"), "status")
+        .agg(F.count(F.lit(1)).alias("files"))
+        .orderBy("month", "status")
+    )
