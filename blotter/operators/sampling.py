@@ -42,3 +42,29 @@ def category_examples(df: DataFrame, n: int = 5, seed: int = 42, key: str = "cat
     w = Window.partitionBy(key).orderBy(h, F.col(value))
     top = pairs.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= n)
     return top.groupBy(key).agg(F.sort_array(F.collect_list(value)).alias("examples"))
+
+
+def example_rows(df: DataFrame, n: int = 5, seed: int = 42, key: str = "category",
+                 columns: tuple[str, ...] = ("ts", "description", "district", "resolution")) -> DataFrame:
+    """Up to ``n`` seeded-random rows per non-null ``key``, with the listed columns.
+
+    Shows what incidents of a category look like: the rows are ranked by a
+    hash of the seed and their values, and the per-key limit is applied
+    within each partition before the shuffle by key, so a hot key costs
+    only ``n`` rows per partition downstream.
+    """
+    rows = df.where(F.col(key).isNotNull()).select(key, *columns)
+    h = row_hash(rows, seed, "examples")
+    w = Window.partitionBy(key).orderBy(h, *[F.col(c) for c in columns])
+    return rows.withColumn("example", F.row_number().over(w)).where(F.col("example") <= n)
+
+
+def examples_for(predictions: DataFrame, examples: DataFrame, key: str = "category",
+                 predicted: str = "predicted_category") -> DataFrame:
+    """Attach example rows to each prediction by its predicted key.
+
+    ``examples`` holds at most ``n`` rows per key and the keys are a model's
+    label set, so it is broadcast; a prediction whose key has no rows keeps
+    one row with null example columns.
+    """
+    return predictions.join(F.broadcast(examples), predictions[predicted] == examples[key], "left").drop(key)

@@ -84,3 +84,23 @@ def test_build_map_layers(spark, data_root):
     out = maps.build_map_layers(spark, f"{data_root}/sf0.001")
     layers = {r[0] for r in out.select("layer").distinct().collect()}
     assert layers == {"center", "heat", "marker", "cluster", "severity"}
+
+
+def test_example_rows_are_bounded_seeded_and_from_the_category(spark, data_root):
+    from blotter.operators.sampling import example_rows, examples_for
+    from blotter.plans.common import enriched_incidents
+
+    incidents = enriched_incidents(spark, f"{data_root}/odd")
+    ex = example_rows(incidents, 5, 42)
+    per_cat = {r["category"]: r["n"] for r in ex.groupBy("category").count().withColumnRenamed("count", "n").collect()}
+    totals = {r["category"]: r["n"] for r in incidents.where("category IS NOT NULL").groupBy("category")
+              .count().withColumnRenamed("count", "n").collect()}
+    assert set(per_cat) == set(totals)
+    assert all(per_cat[c] == min(5, totals[c]) for c in totals)
+    again = example_rows(incidents.repartition(7), 5, 42)
+    assert sorted(map(repr, ex.collect())) == sorted(map(repr, again.collect()))
+    # Made-up predictions, one for a category that has no incidents.
+    preds = spark.createDataFrame([(1, "ROBBERY"), (2, "NO SUCH CATEGORY")], "request_id long, predicted_category string")
+    joined = examples_for(preds, ex).collect()
+    assert sum(1 for r in joined if r["request_id"] == 1) == min(5, totals.get("ROBBERY", 0))
+    assert [r["description"] for r in joined if r["request_id"] == 2] == [None]
