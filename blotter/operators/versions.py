@@ -4,20 +4,33 @@ The feed resends an incident when it changes: same ``incident_id``, later
 ``received_at``. The current version is the row with the latest
 ``received_at``; rows equal in both are exact copies.
 
-The stored table is partitioned into hash buckets of ``incident_id``. A
-merge reads only the buckets a batch touches, keeps the latest row per id
-over the stored and new rows, cuts the lineage with a checkpoint (so the
-result no longer reads the files it replaces), and overwrites just those
-buckets. Keeping the latest row is idempotent, so merging a batch twice,
-or replaying it after a failure, leaves the table unchanged.
+The stored table is partitioned by a function of ``incident_id`` alone, so
+every version of an id lands in the same partition. A merge reads only the
+partitions a batch touches, keeps the latest row per id over the stored and
+new rows, stages the result as a Parquet table in the shared checkpoint
+folder (so the final write no longer reads the files it replaces, and a
+lost executor recomputes from the staged files), and overwrites just those
+partitions. Keeping the
+latest row is idempotent, so merging a batch twice, or replaying it after a
+failure, leaves the table unchanged.
+
+Two partitioners are provided. :func:`hash_buckets` assumes nothing about
+ids and spreads them evenly, but a batch with many more ids than buckets
+touches every bucket. :func:`id_ranges` groups consecutive ids; when ids
+grow over time, as source-system incident numbers do, a batch of new
+arrivals touches only the newest ranges and a merge rewrites a small part
+of a large table.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.session import ensure_checkpoint_dir
+from blotter.session import checkpoint_root
 
 BUCKET = "bucket"
 
@@ -38,8 +51,18 @@ def latest_versions(df: DataFrame, key: str = "incident_id", order: str = "recei
     return latest.select(*[F.col(f"_row.{c}").alias(c) for c in cols])
 
 
-def bucket_of(key: str, buckets: int):
-    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
+def hash_buckets(buckets: int = DEFAULT_BUCKETS):
+    """Partition ids into ``buckets`` hash buckets."""
+    def partition(key: Column) -> Column:
+        return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("long")
+    return partition
+
+
+def id_ranges(width: int = 1_000_000):
+    """Partition ids into ranges of ``width`` consecutive values."""
+    def partition(key: Column) -> Column:
+        return F.floor(key / F.lit(width)).cast("long")
+    return partition
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -48,31 +71,49 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
+def _delete(spark: SparkSession, path: str) -> None:
+    """Remove a staging folder this module created."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
+
+
 def read_store(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
     """The stored table with ``like``'s columns (the bucket column dropped)."""
-    schema = like.withColumn(BUCKET, F.lit(0)).schema
+    schema = like.withColumn(BUCKET, F.lit(0).cast("long")).schema
     return spark.read.schema(schema).parquet(path).select(*like.columns)
 
 
 def merge_batch(spark: SparkSession, path: str, batch: DataFrame, key: str = "incident_id",
-                order: str = "received_at", buckets: int = DEFAULT_BUCKETS) -> None:
-    """Merge ``batch`` into the table at ``path``: per ``key``, the latest ``order`` wins."""
-    ensure_checkpoint_dir(spark)
-    incoming = latest_versions(batch, key, order).withColumn(BUCKET, bucket_of(key, buckets))
+                order: str = "received_at", partitioner: Callable[[Column], Column] | None = None) -> None:
+    """Merge ``batch`` into the table at ``path``: per ``key``, the latest ``order`` wins.
+
+    ``partitioner`` maps the key column to a partition number (default
+    :func:`hash_buckets`); a table must always be merged with the same one.
+    """
+    part = partitioner or hash_buckets()
+    incoming = latest_versions(batch, key, order).withColumn(BUCKET, part(F.col(key)))
     if not _exists(spark, path):
         # Nothing stored yet: the batch's latest rows are the table.
         incoming.write.mode("overwrite").partitionBy(BUCKET).parquet(path)
         return
-    # Bucket numbers are bounded by `buckets`; collecting them lets the
+    # Partition numbers touched by one batch are few (bounded by the bucket
+    # count, or by the id span of the batch); collecting them lets the
     # stored side be read with partition pruning.
     touched = [r[0] for r in incoming.select(BUCKET).distinct().collect()]
     if not touched:
         return
     stored = spark.read.schema(incoming.schema).parquet(path).where(F.col(BUCKET).isin(touched))
-    merged = latest_versions(stored.unionByName(incoming), key, order).checkpoint(eager=True)
-    (
-        merged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BUCKET)
-        .parquet(path)
-    )
+    merged = latest_versions(stored.unionByName(incoming), key, order)
+    staging = f"{checkpoint_root(spark)}/blotter-merge/{uuid.uuid4().hex}"
+    merged.write.parquet(staging)
+    try:
+        (
+            spark.read.schema(merged.schema).parquet(staging)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(BUCKET)
+            .parquet(path)
+        )
+    finally:
+        _delete(spark, staging)

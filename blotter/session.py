@@ -25,14 +25,6 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make ``DataFrame.checkpoint()`` use :func:`checkpoint_root`."""
-    root = checkpoint_root(spark)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root + "/rdd")
-    return root
-
-
 def output_root(spark: SparkSession, tables_dir: str) -> str:
     """Folder for tables and models that jobs write from ``tables_dir``.
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from blotter.functions.severity import SeverityTaxonomy
 from blotter.operators.enrich import ENRICHED_COLUMNS, enrich
-from blotter.operators.versions import latest_versions, merge_batch, read_store
+from blotter.operators.versions import hash_buckets, id_ranges, latest_versions, merge_batch, read_store
 from blotter.plans import streams
 from blotter.plans.common import enriched_incidents
 from blotter.plans.sql import oracle_query
@@ -47,14 +47,15 @@ def test_merging_batches_equals_one_pass_and_is_idempotent(spark, data_root):
     tax = SeverityTaxonomy.default()
     batches = _arrival_batches(spark, data_root)
     root = tempfile.mkdtemp(prefix="merge-")
-    store = os.path.join(root, "store")
-    for b in batches:
-        merge_batch(spark, store, enrich(clean_feed(b), tax), buckets=8)
     like = enrich(clean_feed(batches[0]), tax)
     once = spark_rows(latest_versions(enriched_incidents(spark, f"{data_root}/odd")))
-    assert spark_rows(read_store(spark, store, like)) == once
-    merge_batch(spark, store, enrich(clean_feed(batches[2]), tax), buckets=8)
-    assert spark_rows(read_store(spark, store, like)) == once
+    for name, partitioner in [("hash", hash_buckets(8)), ("ranges", id_ranges(5000))]:
+        store = os.path.join(root, name)
+        for b in batches:
+            merge_batch(spark, store, enrich(clean_feed(b), tax), partitioner=partitioner)
+        assert spark_rows(read_store(spark, store, like)) == once
+        merge_batch(spark, store, enrich(clean_feed(batches[2]), tax), partitioner=partitioner)
+        assert spark_rows(read_store(spark, store, like)) == once
 
 
 def test_stream_resumes_after_stop(spark, data_root):
