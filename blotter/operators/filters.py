@@ -63,12 +63,13 @@ def latest_years(df: DataFrame, n: int = DEFAULT_YEAR_COUNT) -> DataFrame:
 def keep_latest_years(df: DataFrame, reference: DataFrame | None = None, n: int = DEFAULT_YEAR_COUNT) -> DataFrame:
     """Rows of ``df`` in the ``n`` latest years of ``reference`` (default ``df``).
 
-    A left-semi join against at most ``n`` year values, broadcast because its
-    size is bounded by ``n``.
+    The at most ``n`` years are computed first and inlined as a literal
+    list, so on a table partitioned by year the scan reads only those
+    partitions (and finding them reads partition metadata alone).
     """
     ref = df if reference is None else reference
-    years = latest_years(ref, n).select("year")
-    return df.join(F.broadcast(years), on="year", how="left_semi").select(*df.columns)
+    years = [r["year"] for r in latest_years(ref, n).select("year").collect()]
+    return df.where(F.col("year").isin(years)) if years else df.where(F.lit(False))
 
 
 def apply_filters(

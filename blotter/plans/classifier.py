@@ -25,6 +25,10 @@ from blotter.sources.sinks import write_table
 # Estimator behind the saved incident classifier.
 DEFAULT_ESTIMATOR = "naive_bayes"
 
+# Part of every model folder name; bumped when the pipeline's stages change,
+# so a model saved by an older layout is never loaded by newer code.
+MODEL_LAYOUT = "v1"
+
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists on the file system that holds it."""
@@ -34,7 +38,7 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def model_path(spark: SparkSession, tables_dir: str, name: str = "incident_classifier") -> str:
-    return f"{output_root(spark, tables_dir)}/models/{name}"
+    return f"{output_root(spark, tables_dir)}/models/{name}-{MODEL_LAYOUT}"
 
 
 def split_rows(spark: SparkSession, tables_dir: str) -> DataFrame:

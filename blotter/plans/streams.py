@@ -23,7 +23,7 @@ from blotter.sources import tables
 from blotter.streaming import incidents as streams
 
 # Bumped when a job's state or sink layout changes, so old checkpoints are not reused.
-LAYOUT = "v1"
+LAYOUT = "v2"
 
 
 def _locations(spark: SparkSession, tables_dir: str, name: str) -> tuple[str, str]:
