@@ -10,8 +10,6 @@ DataFrame with that column and is saved and loaded with Spark ML persistence.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression, NaiveBayes, RandomForestClassifier
 from pyspark.ml.feature import (
@@ -309,7 +307,3 @@ def feature_importances(model: PipelineModel, k: int = 20) -> list[tuple[str, fl
     pairs = sorted(((float(imp[i]), t) for i, t in enumerate(vocab)), key=lambda x: (-x[0], x[1]))
     return [(t, v) for v, t in pairs[:k]]
 
-
-def idf_plus_one(n_rows: int, doc_freq: int) -> float:
-    """The IDF factor the features use: ``ln((1 + N) / (1 + df)) + 1``."""
-    return math.log((1.0 + n_rows) / (1.0 + doc_freq)) + 1.0
