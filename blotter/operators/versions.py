@@ -94,8 +94,9 @@ def merge_batch(spark: SparkSession, path: str, batch: DataFrame, key: str = "in
     part = partitioner or hash_buckets()
     incoming = latest_versions(batch, key, order).withColumn(BUCKET, part(F.col(key)))
     if not _exists(spark, path):
-        # Nothing stored yet: the batch's latest rows are the table.
-        incoming.write.mode("overwrite").partitionBy(BUCKET).parquet(path)
+        # Nothing stored yet: the batch's latest rows are the table. One
+        # writer per partition keeps it to one file per partition.
+        incoming.repartition(BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(path)
         return
     # Partition numbers touched by one batch are few (bounded by the bucket
     # count, or by the id span of the batch); collecting them lets the
@@ -110,6 +111,7 @@ def merge_batch(spark: SparkSession, path: str, batch: DataFrame, key: str = "in
     try:
         (
             spark.read.schema(merged.schema).parquet(staging)
+            .repartition(BUCKET)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(BUCKET)
