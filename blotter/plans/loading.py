@@ -46,11 +46,14 @@ def load_enriched_incidents(spark: SparkSession, tables_dir: str, path: str | No
     """Enrich the raw feed, write it partitioned by year, and return the written table.
 
     ``path`` defaults to :func:`enriched_table_path`. Year partitions let
-    later year filters read only the folders they need.
+    later year filters read only the folders they need; within a year, rows
+    are clustered by district and category (the writer sorts by year anyway),
+    so Parquet row-group statistics let district and category filters skip
+    row groups.
     """
     enriched = enriched_incidents(spark, tables_dir)
     target = path or enriched_table_path(spark, tables_dir)
-    write_table(enriched, target, partition_by=["year"])
+    write_table(enriched.sortWithinPartitions("year", "district", "category"), target, partition_by=["year"])
     return read_table_like(spark, target, enriched)
 
 
