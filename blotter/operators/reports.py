@@ -56,8 +56,7 @@ def line_field(text: Column, label: str) -> Column:
 
     The value is stripped of surrounding whitespace (CR included); an empty
     value or no match gives null. Whitespace after the label may cross a
-    newline, so a blank field reads the next line, as the reports' own
-    tooling does.
+    newline, so a blank field reads the text of the next line.
     """
     pattern = f"{_FLAGS}{_escape(label)}:?\\s*(.+?)\\n"
     return empty_to_null(strip_ws(F.regexp_extract(text, pattern, 1)))

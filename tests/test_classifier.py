@@ -35,6 +35,7 @@ def brute_terms(text):
 
 
 def test_terms_examples(spark):
+    # Made-up descriptions for the test.
     df = spark.createDataFrame([("ARSON OF A CAR",), ("Café A/C don't x_1 $20",), (None,)], "description string")
     got = [r[0] for r in df.select(clf.terms("description")).collect()]
     assert got[0] == ["arson", "of", "car", "arson of", "of car"]
@@ -71,6 +72,7 @@ def test_vocabulary_matches_brute_force(spark, data_root):
 
 
 def test_tfidf_example(spark):
+    # Made-up three-row corpus for the test.
     df = spark.createDataFrame(
         [(1, "GRAND THEFT"), (2, "PETTY THEFT"), (3, "ARSON OF A CAR")], "incident_id long, description string"
     )
@@ -117,6 +119,7 @@ def test_train_save_reload_and_floor(spark, data_root, tmp_path):
 
 
 def test_classify_without_model(spark):
+    # Made-up requests for the test.
     df = spark.createDataFrame([(1, "a fight"), (2, ""), (3, None)], "request_id long, description string")
     rows = {r["request_id"]: r for r in clf.classify(df, None, SeverityTaxonomy.default()).collect()}
     assert (rows[1]["predicted_category"], rows[1]["severity"]) == ("Unknown", 0)
@@ -124,6 +127,7 @@ def test_classify_without_model(spark):
 
 
 def test_classification_report_worked_example(spark):
+    # Made-up labels and predictions for the test.
     scored = spark.createDataFrame(
         [("A", "A"), ("A", "B"), ("B", "B"), ("C", "D")], "category string, predicted_category string"
     )

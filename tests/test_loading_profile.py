@@ -56,6 +56,7 @@ def test_approx_quartiles_within_rank_tolerance(spark, data_root, table_set):
 
 
 def test_missing_column_fails(spark, tmp_path):
+    # Made-up feed missing most of its columns.
     bad = spark.createDataFrame([(1, "x")], "incident_id long, dates string")
     bad.write.parquet(str(tmp_path / "incident_feed.parquet"))
     with pytest.raises(ValueError, match="lacks required columns"):

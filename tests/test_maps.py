@@ -45,6 +45,7 @@ def test_sample_is_exact_uniform_and_stable(spark, data_root, table_set):
 
 
 def test_small_sample_takes_every_row(spark):
+    # Made-up rows, one repeated.
     df = spark.createDataFrame([(1, "a"), (1, "a"), (2, "b")], "incident_id long, district string")
     assert sorted(map(tuple, sample_rows(df, 10).collect())) == [(1, "a"), (1, "a"), (2, "b")]
 
