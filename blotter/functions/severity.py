@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 # The built-in taxonomy, used when no severity table is supplied: level,
 # label, colour and the exact, case-sensitive category names at that level.
 DEFAULT_LEVELS = [
-    (1, "Minor", "green", ["MISSING PERSON", "NON-CRIMINAL", "RECOVERED VEHICLE", "RUNAWAY", "SUSPICIOUS OCC"]),
-    (2, "Low", "blue", ["BAD CHECKS", "DISORDERLY CONDUCT", "OTHER OFFENSES", "TRESPASS", "VANDALISM", "WARRANTS"]),
-    (3, "Medium", "orange", ["BRIBERY", "DRUG/NARCOTIC", "EMBEZZLEMENT", "FORGERY/COUNTERFEITING", "FRAUD",
-                             "LARCENY/THEFT", "STOLEN PROPERTY", "VEHICLE THEFT"]),
-    (4, "High", "red", ["BURGLARY", "EXTORTION", "ROBBERY", "WEAPON LAWS"]),
-    (5, "Critical", "darkred", ["ARSON", "KIDNAPPING"]),
+    (1, "Minor", "green", ["NON-CRIMINAL", "SUSPICIOUS OCC", "MISSING PERSON", "RUNAWAY", "RECOVERED VEHICLE"]),
+    (2, "Low", "blue", ["WARRANTS", "OTHER OFFENSES", "VANDALISM", "TRESPASS", "DISORDERLY CONDUCT", "BAD CHECKS"]),
+    (3, "Medium", "orange", ["LARCENY/THEFT", "VEHICLE THEFT", "FORGERY/COUNTERFEITING", "DRUG/NARCOTIC",
+                             "STOLEN PROPERTY", "FRAUD", "BRIBERY", "EMBEZZLEMENT"]),
+    (4, "High", "red", ["ROBBERY", "WEAPON LAWS", "BURGLARY", "EXTORTION"]),
+    (5, "Critical", "darkred", ["KIDNAPPING", "ARSON"]),
 ]
 
 # Level, label and colour of any category outside the taxonomy, null included.

@@ -128,3 +128,12 @@ def test_empty_input_defaults(spark, incidents):
     assert agg.district_category_matrix(empty).count() == 0
     assert geo.map_center(empty).first()["latitude"] is None
     assert profile.shape(empty).first()["rows"] == 0
+
+
+def test_built_in_taxonomy_matches_the_table(spark, data_root):
+    from blotter.sources.tables import taxonomy
+
+    stored = taxonomy(spark, f"{data_root}/sf0.001")
+    built_in = SeverityTaxonomy.default()
+    assert stored.levels == built_in.levels
+    assert stored.labels == built_in.labels and stored.colours == built_in.colours
