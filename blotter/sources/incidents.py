@@ -70,11 +70,11 @@ def clean_feed(raw: DataFrame) -> DataFrame:
 def read_incidents(spark: SparkSession, path: str) -> DataFrame:
     """Read a Parquet incident feed: fixed schema, bound by name, missing tokens nulled.
 
-    The file's own schema is checked first so that a missing column fails
-    the read instead of silently becoming null.
+    The file's own schema is checked so that a missing column fails the read
+    instead of silently becoming null; columns are then cast to the feed's
+    types, and only the columns a query uses are read.
     """
-    _require_columns(spark.read.parquet(path).columns, [src for src, _, _ in FEED_COLUMNS], path)
-    return clean_feed(spark.read.schema(FEED_SCHEMA).parquet(path))
+    return clean_feed(spark.read.parquet(path))
 
 
 def read_incidents_csv(spark: SparkSession, path: str) -> DataFrame:

@@ -25,9 +25,25 @@ def feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_incidents(spark, table_path(tables_dir, "incident_feed"))
 
 
+# Taxonomies already read, keyed by table path and the sizes and times of its
+# files, so a changed table is read again.
+_TAXONOMIES: dict[tuple, SeverityTaxonomy] = {}
+
+
+def _fingerprint(spark: SparkSession, path: str) -> tuple:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return tuple(sorted((str(st.getPath()), st.getLen(), st.getModificationTime()) for st in fs.listStatus(p)))
+
+
 def taxonomy(spark: SparkSession, tables_dir: str) -> SeverityTaxonomy:
-    """The severity taxonomy stored in ``severity_levels``."""
-    return SeverityTaxonomy.from_table(read_table(spark, tables_dir, "severity_levels"))
+    """The severity taxonomy stored in ``severity_levels`` (read once per table version)."""
+    path = table_path(tables_dir, "severity_levels")
+    key = (path, _fingerprint(spark, path))
+    if key not in _TAXONOMIES:
+        _TAXONOMIES[key] = SeverityTaxonomy.from_table(read_table(spark, tables_dir, "severity_levels"))
+    return _TAXONOMIES[key]
 
 
 def dashboard_views(spark: SparkSession, tables_dir: str) -> DataFrame:
