@@ -244,19 +244,22 @@ def accuracy(scored: DataFrame) -> DataFrame:
 def classification_report(scored: DataFrame) -> DataFrame:
     """Per-label precision, recall, F1 and support, then accuracy, macro and weighted means.
 
-    Labels are every true or predicted value; any 0/0 is 0. Everything after
-    the first grouped count works on one row per (true, predicted) pair.
+    Labels are every true or predicted value; any 0/0 is 0. Each scored row
+    emits one record for its true label and one for its predicted label, so
+    a single grouped aggregate gives every label's support, predictions and
+    hits; the three summary rows come from one aggregate over those
+    per-label rows (every row has one true label, so supports add up to the
+    row count and hits to the correct count).
     """
-    pairs = scored.groupBy("category", "predicted_category").agg(F.count(F.lit(1)).alias("n"))
-    truth = pairs.groupBy(F.col("category").alias("label")).agg(
-        F.sum("n").alias("support"), F.sum(F.when(F.col("category") == F.col("predicted_category"), F.col("n"))).alias("hit")
-    )
-    guessed = pairs.groupBy(F.col("predicted_category").alias("label")).agg(F.sum("n").alias("predicted"))
-    per_label = truth.join(guessed, "label", "full_outer").where(F.col("label").isNotNull()).select(
-        "label",
-        F.coalesce("support", F.lit(0)).cast("long").alias("support"),
-        F.coalesce("hit", F.lit(0)).alias("hit"),
-        F.coalesce("predicted", F.lit(0)).alias("predicted"),
+    hit = (F.col("category") == F.col("predicted_category")).cast("long")
+    records = scored.select(F.inline(F.array(
+        F.struct(F.col("category").alias("label"), F.lit(1).cast("long").alias("t"),
+                 F.lit(0).cast("long").alias("p"), hit.alias("h")),
+        F.struct(F.col("predicted_category").alias("label"), F.lit(0).cast("long").alias("t"),
+                 F.lit(1).cast("long").alias("p"), F.lit(0).cast("long").alias("h")),
+    )))
+    per_label = records.where(F.col("label").isNotNull()).groupBy("label").agg(
+        F.sum("t").alias("support"), F.sum("p").alias("predicted"), F.coalesce(F.sum("h"), F.lit(0)).alias("hit")
     )
 
     def ratio(a: Column, b: Column) -> Column:
@@ -264,36 +267,34 @@ def classification_report(scored: DataFrame) -> DataFrame:
 
     p = ratio(F.col("hit"), F.col("predicted"))
     r = ratio(F.col("hit"), F.col("support"))
-    labels = per_label.select("label", p.alias("precision"), r.alias("recall"), "support").withColumn(
+    labels = per_label.select("label", p.alias("precision"), r.alias("recall"), "support", "hit").withColumn(
         "f1", ratio(F.lit(2.0) * F.col("precision") * F.col("recall"), F.col("precision") + F.col("recall"))
     )
-    # Every row has exactly one true label, so label supports and hits add up
-    # to the row count and the correct count: no second pass over the rows.
-    totals = per_label.agg(F.coalesce(F.sum("support"), F.lit(0)).alias("n"), F.sum("hit").alias("c"))
-    acc = ratio(F.col("c"), F.col("n"))
-    accuracy_row = totals.select(F.lit("accuracy").alias("label"), acc.alias("precision"), acc.alias("recall"),
-                                 acc.alias("f1"), F.col("n").alias("support"))
     w = F.col("support").cast("double")
-    means = labels.agg(
-        F.avg("precision").alias("mp"), F.avg("recall").alias("mr"), F.avg("f1").alias("mf"),
+    summary = labels.agg(
+        F.coalesce(F.sum("support"), F.lit(0)).alias("n"),
+        F.coalesce(F.sum("hit"), F.lit(0)).alias("c"),
+        F.coalesce(F.avg("precision"), F.lit(0.0)).alias("mp"),
+        F.coalesce(F.avg("recall"), F.lit(0.0)).alias("mr"),
+        F.coalesce(F.avg("f1"), F.lit(0.0)).alias("mf"),
         ratio(F.sum(F.col("precision") * w), F.sum(w)).alias("wp"),
         ratio(F.sum(F.col("recall") * w), F.sum(w)).alias("wr"),
         ratio(F.sum(F.col("f1") * w), F.sum(w)).alias("wf"),
-        F.coalesce(F.sum("support"), F.lit(0)).alias("n"),
     )
-    macro = means.select(F.lit("macro avg").alias("label"), F.coalesce("mp", F.lit(0.0)).alias("precision"),
-                         F.coalesce("mr", F.lit(0.0)).alias("recall"), F.coalesce("mf", F.lit(0.0)).alias("f1"),
-                         F.col("n").alias("support"))
-    weighted = means.select(F.lit("weighted avg").alias("label"), F.col("wp").alias("precision"),
-                            F.col("wr").alias("recall"), F.col("wf").alias("f1"), F.col("n").alias("support"))
+    acc = ratio(F.col("c"), F.col("n"))
+
+    def row(label: str, precision: Column, recall: Column, f1: Column) -> Column:
+        return F.struct(F.lit(label).alias("label"), precision.alias("precision"), recall.alias("recall"),
+                        f1.alias("f1"), F.col("n").alias("support"))
+
+    summary_rows = summary.select(F.inline(F.array(
+        row("accuracy", acc, acc, acc),
+        row("macro avg", F.col("mp"), F.col("mr"), F.col("mf")),
+        row("weighted avg", F.col("wp"), F.col("wr"), F.col("wf")),
+    )))
     cols = ["label", "precision", "recall", "f1", "support"]
-    return (
-        labels.select(*cols)
-        .unionByName(accuracy_row.select(*cols))
-        .unionByName(macro.select(*cols))
-        .unionByName(weighted.select(*cols))
-        .select("label", *[F.col(c).cast("double") for c in ["precision", "recall", "f1"]],
-                F.col("support").cast("long"))
+    return labels.select(*cols).unionByName(summary_rows.select(*cols)).select(
+        "label", *[F.col(c).cast("double") for c in ["precision", "recall", "f1"]], F.col("support").cast("long")
     )
 
 
