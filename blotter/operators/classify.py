@@ -107,25 +107,31 @@ def vocabulary(train: DataFrame, size: int = VOCABULARY_SIZE) -> DataFrame:
     return _top_terms(train.select(_terms_of(F.col("description")).alias("terms")), size)
 
 
-def tfidf_weights(train: DataFrame, vocab: DataFrame, row_id: str = "incident_id") -> DataFrame:
+def tfidf_weights(train: DataFrame, vocab: DataFrame | None = None, row_id: str = "incident_id",
+                  size: int = VOCABULARY_SIZE) -> DataFrame:
     """``(row_id, term, weight)`` for every training row and vocabulary term in it.
 
-    Long-form TF-IDF for inspection: term frequencies per row, document
-    frequencies per term, the vocabulary broadcast (its size is the bounded
-    vocabulary size), and a per-row Euclidean norm.
+    Long-form TF-IDF for inspection. Term counts per row are computed once;
+    document frequencies (rows per term) and, when ``vocab`` is not given,
+    the vocabulary (top ``size`` terms by total count) are aggregated from
+    them. The vocabulary with its document frequencies is broadcast: its
+    size is the bounded vocabulary size. Rows are told apart by an id given
+    right after the scan, so ``train`` should not come out of a shuffle.
     """
     rows = train.select(
         F.col(row_id), F.monotonically_increasing_id().alias("_row"), _terms_of(F.col("description")).alias("terms")
     )
     n_rows = rows.agg(F.count(F.lit(1))).scalar()
-    doc_freq = rows.select(F.explode(F.array_distinct("terms")).alias("term")).groupBy("term").agg(
-        F.count(F.lit(1)).alias("df")
-    )
-    vocab_df = F.broadcast(vocab.select("term").join(doc_freq, "term"))
     tf = rows.select(row_id, "_row", F.explode("terms").alias("term")).groupBy(row_id, "_row", "term").agg(
         F.count(F.lit(1)).alias("tf")
     )
-    raw = tf.join(vocab_df, "term").select(
+    per_term = tf.groupBy("term").agg(F.count(F.lit(1)).alias("df"), F.sum("tf").alias("corpus_count"))
+    if vocab is None:
+        order = [F.col("corpus_count").desc(), F.col("term")]
+        chosen = per_term.orderBy(*order).limit(size).select("term", "df")
+    else:
+        chosen = vocab.select("term").join(per_term.select("term", "df"), "term")
+    raw = tf.join(F.broadcast(chosen), "term").select(
         row_id, "_row", "term",
         (F.col("tf") * (F.log((F.lit(1.0) + n_rows) / (F.lit(1.0) + F.col("df"))) + F.lit(1.0))).alias("raw"),
     )

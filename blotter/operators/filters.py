@@ -108,18 +108,20 @@ def filter_options(df: DataFrame) -> DataFrame:
     """Sorted distinct years, districts and categories offered as filter choices.
 
     One row per distinct non-null value: ``kind``, ``value`` as text and its
-    1-based ``position`` within the kind (years numerically, text by code point).
+    1-based ``position`` within the kind (years numerically, text by code
+    point). One scan: the three columns are unfolded into (kind, value)
+    pairs, made distinct, and numbered by a window per kind that spans only
+    that kind's distinct values.
     """
-    def numbered(kind: str, column: str) -> DataFrame:
-        values = df.select(F.col(column).alias("v")).where(F.col("v").isNotNull()).distinct()
-        # One window over the distinct values of a low-cardinality column;
-        # Spark strings compare by UTF-8 bytes, which is code-point order.
-        return values.select(
-            F.lit(kind).alias("kind"),
-            F.col("v").cast("string").alias("value"),
-            F.row_number().over(Window.orderBy(F.col("v"))).cast("int").alias("position"),
-        )
-
-    return numbered("year", "year").unionByName(numbered("district", "district")).unionByName(
-        numbered("category", "category")
+    pairs = F.array(
+        F.struct(F.lit("year").alias("kind"), F.col("year").cast("string").alias("value"),
+                 F.col("year").cast("long").alias("num")),
+        F.struct(F.lit("district").alias("kind"), F.col("district").alias("value"),
+                 F.lit(None).cast("long").alias("num")),
+        F.struct(F.lit("category").alias("kind"), F.col("category").alias("value"),
+                 F.lit(None).cast("long").alias("num")),
     )
+    values = df.select(F.inline(pairs)).where(F.col("value").isNotNull()).distinct()
+    # Spark strings compare by UTF-8 bytes, which is code-point order.
+    w = Window.partitionBy("kind").orderBy(F.col("num"), F.col("value"))
+    return values.select("kind", "value", F.row_number().over(w).cast("int").alias("position"))

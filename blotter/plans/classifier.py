@@ -71,8 +71,7 @@ def term_vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def tfidf_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
     """TF-IDF weight of every vocabulary term in every training row."""
-    train = _side(spark, tables_dir, "train")
-    return clf.tfidf_weights(train, clf.vocabulary(train))
+    return clf.tfidf_weights(_side(spark, tables_dir, "train"))
 
 
 def _fit_and_save(spark: SparkSession, train: DataFrame, path: str, estimator: str) -> PipelineModel:
