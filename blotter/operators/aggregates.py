@@ -296,3 +296,42 @@ def arrival_delays(df: DataFrame, late_after_days: int = 30) -> DataFrame:
         )
         .orderBy("year_month")
     )
+
+
+def address_hotspots(df: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` addresses with the most incidents in each district, ranked.
+
+    Counts per (district, address) are combined within each task before the
+    shuffle, so an address holding a large share of all rows (such as a
+    station where reports are filed) is reduced early; the per-district
+    top-k is a window over those counts whose limit Spark applies before its
+    own shuffle. Ties go to the lower address.
+    """
+    counts = (
+        df.where(F.col("district").isNotNull() & F.col("address").isNotNull())
+        .groupBy("district", "address")
+        .agg(_count().alias("incidents"))
+    )
+    w = Window.partitionBy("district").orderBy(F.col("incidents").desc(), F.col("address"))
+    return (
+        counts.withColumn("rank", F.row_number().over(w).cast("int"))
+        .where(F.col("rank") <= k)
+        .orderBy("district", "rank")
+    )
+
+
+def arrest_rates(df: DataFrame) -> DataFrame:
+    """Per (year, category): incidents, those resolved by an arrest, and their share.
+
+    A resolution counts as an arrest when it starts with ``ARREST``
+    (``ARREST, BOOKED``, ``ARREST, CITED``); rows with a null resolution
+    count in ``incidents`` only.
+    """
+    arrested = F.col("resolution").startswith("ARREST")
+    return (
+        df.where(F.col("year").isNotNull() & F.col("category").isNotNull())
+        .groupBy("year", "category")
+        .agg(_count().alias("incidents"), F.count_if(arrested).alias("arrests"))
+        .withColumn("arrest_rate", (F.col("arrests") / F.col("incidents")).cast("double"))
+        .orderBy("year", "category")
+    )

@@ -198,3 +198,13 @@ def located_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def district_category_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly counts per district and category over the whole table."""
     return agg.district_category_trend(enriched_incidents(spark, tables_dir))
+
+
+def address_hotspots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten addresses with the most incidents in each district, whole table."""
+    return agg.address_hotspots(enriched_incidents(spark, tables_dir), k=10)
+
+
+def arrest_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Arrest share of incidents per year and category, whole table."""
+    return agg.arrest_rates(enriched_incidents(spark, tables_dir))

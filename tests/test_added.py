@@ -11,7 +11,10 @@ from tests.reports_reference import decode, extract
 
 
 @pytest.mark.parametrize("table_set", ["sf0.01", "odd"])
-@pytest.mark.parametrize("name,module", [("district_category_trend", dashboard), ("late_arrival_profile", loading)])
+@pytest.mark.parametrize("name,module", [
+    ("district_category_trend", dashboard), ("late_arrival_profile", loading),
+    ("address_hotspots", dashboard), ("arrest_rates", dashboard),
+])
 def test_matches_reference_sql(spark, data_root, table_set, name, module):
     tables_dir = f"{data_root}/{table_set}"
     assert_same(getattr(module, name)(spark, tables_dir), tables_dir, oracle_query(name))
