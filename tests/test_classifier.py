@@ -53,7 +53,7 @@ def test_description_terms_match_brute_force(spark, data_root, table_set):
         assert terms == brute_terms(text), text
 
 
-@pytest.mark.parametrize("name", ["split_train_test", "split_summary", "description_terms", "term_vocabulary"])
+@pytest.mark.parametrize("name", ["split_train_test", "split_summary", "description_terms", "term_vocabulary", "tfidf_weights"])
 @pytest.mark.parametrize("table_set", ["sf0.01", "odd"])
 def test_split_matches_reference_sql(spark, data_root, table_set, name):
     tables_dir = f"{data_root}/{table_set}"
