@@ -141,24 +141,22 @@ def _best_exchange(source: list[int], target: list[int], lengths: list[int], roo
     return max(fitting)[1:] if fitting else None
 
 
-def empty_bins(bins: list[list[int]], lengths: list[int], size: int) -> list[list[int]]:
-    """``bins`` after local search: the emptiest bin gives to fuller ones until it is empty or nothing more fits.
+def empty_bins(bins: list[list[int]], lengths: list[int], size: int, neighbours: int = 50) -> list[list[int]]:
+    """``bins`` after local search: emptier bins give to fuller ones, until some are empty.
 
-    It ends when a bin can't be emptied, or when no packing could use fewer bins.
+    Each round looks at the ``neighbours`` emptiest bins. Only exchanges into a
+    fuller bin are made, which raise the sum of squared fills, so the search ends:
+    when no exchange is left, or when no packing could use fewer bins.
     """
     least = -(-sum(lengths) // size)
     fill = [sum(lengths[x] for x in found) for found in bins]
-    order = sorted((k for k in range(len(bins)) if fill[k] < size), key=lambda k: fill[k])
-    count = len(bins)
-    for place, source in enumerate(order):
-        if count <= least:
-            break
-        moved = True
-        while moved and bins[source]:
-            moved = False
+    count, moved = len(bins), True
+    while moved and count > least:
+        moved = False
+        order = sorted((k for k in range(len(bins)) if 0 < fill[k] < size), key=lambda k: fill[k])[:neighbours]
+        for place, source in enumerate(order):
             for target in order[place + 1 :]:
-                # Only exchanges into a fuller bin raise the sum of squared fills.
-                while bins[source] and fill[source] <= fill[target] < size:
+                while 0 < fill[source] <= fill[target] < size:
                     found = _best_exchange(bins[source], bins[target], lengths, size - fill[target])
                     if not found:
                         break
@@ -167,9 +165,7 @@ def empty_bins(bins: list[list[int]], lengths: list[int], size: int) -> list[lis
                     bins[source] = [x for x in bins[source] if x not in given] + list(taken)
                     bins[target] = [x for x in bins[target] if x not in taken] + list(given)
                     fill[source], fill[target], moved = fill[source] - gain, fill[target] + gain, True
-        if bins[source]:
-            break
-        count -= 1
+            count -= not bins[source]
     return [found for found in bins if found]
 
 
@@ -184,16 +180,17 @@ def pack_pieces(pieces: DataFrame, size: int = SEQUENCE_TOKENS, group: int = GRO
     groups = max(1, -(-pieces.count() // group))
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = pa.Table.from_batches(list(batches))
-        if not table.num_rows:
+        found = [x for x in batches if x.num_rows]
+        if not found:
             return
+        table = pa.Table.from_batches(found)
         # The same order however rows arrived, so a repeated task packs them alike.
         table = table.sort_by([("group", "ascending"), ("length", "descending"), ("doc_id", "ascending"), ("piece", "ascending"), ("ids_crc32", "ascending")])
         lengths = table.column("length").to_pylist()
         sequence, offset = np.zeros(len(lengths), np.int64), np.zeros(len(lengths), np.int64)
-        for number, found in enumerate(empty_bins(best_fit(lengths, size), lengths, size)):
+        for number, members in enumerate(empty_bins(best_fit(lengths, size), lengths, size)):
             at = 0
-            for x in found:
+            for x in members:
                 sequence[x], offset[x] = number, at
                 at += lengths[x]
         sequence += table.column("group")[0].as_py() << 32

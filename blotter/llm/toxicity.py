@@ -147,7 +147,7 @@ class ToxicityModel:
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, letters: np.ndarray, label: str = "toxic", size: int = SAMPLE_DOCS) -> ToxicityModel:
-    """Fit on up to ``size`` labelled documents. Without toxic and other ones among them every score is one half or the share seen."""
+    """Fit on up to ``size`` labelled documents. Unless they hold both toxic and other ones, every text gets about the share of toxic ones among them."""
 
     def featured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         features = TextFeatures(letters)
@@ -159,7 +159,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, letters: np.ndarray, label:
     toxic = rows.column("label").to_numpy() > 0
     found = [np.frombuffer(x.as_py(), np.uint32) for x in rows.column("features")]
     if toxic.all() or not toxic.any():
-        share = (toxic.sum() + 1) / (len(toxic) + 2)
+        share = (toxic.sum() + 0.5) / (len(toxic) + 2)
         return ToxicityModel(letters, np.zeros(0, np.uint32), np.zeros(0), float(np.log(share / (1 - share))))
     chosen = telling_features(found, toxic)
     dense = np.zeros((len(found), len(chosen)), dtype=np.float32)
