@@ -186,8 +186,10 @@ def site_templates(pages: DataFrame, html: str, host: Column, max_share: float =
     hashes = F.concat(F.array(F.lit(None).cast("long")), candidates(F.col(html)))
     counts = pages.select(host.alias("host"), hashes.alias("hashes")).filter(F.col("host").isNotNull())
     counts = counts.select("host", F.explode("hashes").alias("hash")).groupBy("host", "hash").count()
+    # Used twice below; written down, the pages are parsed once.
+    counts = counts.filter(F.col("hash").isNull() | (F.col("count") >= min_pages)).checkpoint()
     totals = counts.filter(F.col("hash").isNull()).select("host", F.col("count").alias("pages"))
-    frequent = counts.filter(F.col("hash").isNotNull() & (F.col("count") >= min_pages)).join(totals, "host")
+    frequent = counts.filter(F.col("hash").isNotNull()).join(totals, "host")
     return frequent.filter(F.col("count") > max_share * F.col("pages")).groupBy("host").agg(F.collect_set("hash").alias("template"))
 
 
