@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 # "yyyy-MM-dd HH:mm:ss" that a cast to TIMESTAMP_NTZ reads. A value must match
 # the whole shape; the cast then rejects impossible dates and times.
 _LAYOUTS = {
-    "yyyy-MM-dd HH:mm:ss": (r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$", None),
-    "yyyy-MM-dd'T'HH:mm:ss": (r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}$", None),
-    "yyyy-MM-dd HH:mm": (r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}$", "$0:00"),
+    "yyyy-MM-dd HH:mm:ss": (r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z", None),
+    "yyyy-MM-dd'T'HH:mm:ss": (r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\z", None),
+    "yyyy-MM-dd HH:mm": (r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}\z", "$0:00"),
     "MM/dd/yyyy HH:mm": (
-        r"^(\d{2})/(\d{2})/(\d{4}) (\d{2}):(\d{2})$",
+        r"^(\d{2})/(\d{2})/(\d{4}) (\d{2}):(\d{2})\z",
         "$3-$1-$2 $4:$5:00",
     ),
 }

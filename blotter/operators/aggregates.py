@@ -16,10 +16,6 @@ from blotter.functions.severity import SeverityTaxonomy
 # Weekday names as the feed stores them, Monday first.
 WEEKDAYS = ["Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday"]
 
-# Upper bound on values a cross-count may spread into columns, matching
-# Spark's own pivot limit; past it the caller should group long-form instead.
-MAX_MATRIX_VALUES = 10_000
-
 
 def _count() -> Column:
     return F.count(F.lit(1))
@@ -173,30 +169,32 @@ def _cross_counts(df: DataFrame, row_key: str, ranked: list[str], value_col: str
     return counts.select(row_key, F.inline(rows))
 
 
-def _top_values(df: DataFrame, column: str, k: int | None) -> list[str]:
-    limit = MAX_MATRIX_VALUES + 1 if k is None else k
-    rows = ranked_values(df, column, k=limit).select(column).collect()
-    if k is None and len(rows) > MAX_MATRIX_VALUES:
-        raise ValueError(f"{column} has more than {MAX_MATRIX_VALUES} values; group long-form instead")
-    return [r[0] for r in rows]
-
-
 def district_top_categories(df: DataFrame, k: int = 5) -> DataFrame:
     """Each non-null district against the ``k`` most frequent categories of ``df``.
 
     Categories are ranked over ``df`` as a whole; a district with none of
     them keeps ``k`` zero rows. Only the ``k`` names reach the driver.
     """
-    return _cross_counts(df, "district", _top_values(df, "category", k), "category")
+    return _cross_counts(df, "district", [r[0] for r in ranked_values(df, "category", k=k).select("category").collect()], "category")
 
 
 def district_category_matrix(df: DataFrame) -> DataFrame:
     """Every non-null district against every non-null category, zeros kept.
 
-    ``category_rank`` orders categories by total rows, ties by name. The
-    category names (a bounded dimension) are collected like pivot values.
+    ``category_rank`` orders categories by total rows, ties by name. Rows are
+    counted once per (district, category); names and zeros come from those
+    counts, so any number of categories works. The cross join pairs distinct
+    names only and makes exactly the rows of the result.
     """
-    return _cross_counts(df, "district", _top_values(df, "category", None), "category")
+    counts = df.groupBy("district", "category").agg(_count().alias("incidents")).checkpoint()
+    totals = counts.where(F.col("category").isNotNull()).groupBy("category").agg(F.sum("incidents").alias("incidents"))
+    categories = with_rank(totals, [F.col("incidents").desc(), F.col("category")]).select(
+        "category", F.col("rank").cast("int").alias("category_rank")
+    )
+    districts = counts.where(F.col("district").isNotNull()).select("district").distinct()
+    return districts.crossJoin(categories).join(counts, ["district", "category"], "left").select(
+        "district", "category", "category_rank", F.coalesce("incidents", F.lit(0)).cast("long").alias("incidents")
+    )
 
 
 def district_monthly_trend(df: DataFrame) -> DataFrame:

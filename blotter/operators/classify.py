@@ -23,19 +23,21 @@ from pyspark.ml.feature import (
 )
 from pyspark import StorageLevel
 from pyspark.ml.linalg import Vectors
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blotter.functions.severity import SeverityTaxonomy
+from blotter.session import path_exists
 
 # Terms of a description as one SQL expression: tokens are maximal runs of at
 # least two Unicode word characters of the lower-cased text, followed by each
 # pair of adjacent tokens joined by a space. A null description has no terms.
 _TOKENS_SQL = r"regexp_extract_all(lower(coalesce(description, '')), '(?U)\\w{2,}', 0)"
+# The tokens are bound to ``t``, so each description is tokenised once.
 TERMS_SQL = (
-    f"concat({_TOKENS_SQL}, CASE WHEN size({_TOKENS_SQL}) >= 2 THEN "
-    f"zip_with(slice({_TOKENS_SQL}, 1, size({_TOKENS_SQL}) - 1), slice({_TOKENS_SQL}, 2, size({_TOKENS_SQL}) - 1), "
-    f"(a, b) -> concat(a, ' ', b)) ELSE CAST(array() AS array<string>) END)"
+    f"element_at(transform(array({_TOKENS_SQL}), t -> concat(t, CASE WHEN size(t) >= 2 THEN "
+    "zip_with(slice(t, 1, size(t) - 1), slice(t, 2, size(t) - 1), (a, b) -> concat(a, ' ', b)) "
+    "ELSE CAST(array() AS array<string>) END)), 1)"
 )
 
 VOCABULARY_SIZE = 5000
@@ -54,9 +56,12 @@ def terms(description: Column | str = "description") -> Column:
 
 def _terms_of(description: Column) -> Column:
     tokens = F.regexp_extract_all(F.lower(F.coalesce(description, F.lit(""))), F.lit(r"(?U)\w{2,}"), F.lit(0))
-    n = F.size(tokens)
-    pairs = F.zip_with(F.slice(tokens, 1, n - 1), F.slice(tokens, 2, n - 1), lambda a, b: F.concat(a, F.lit(" "), b))
-    return F.concat(tokens, F.when(n >= 2, pairs).otherwise(F.array().cast("array<string>")))
+
+    def with_pairs(t: Column) -> Column:
+        pairs = F.zip_with(F.slice(t, 1, F.size(t) - 1), F.slice(t, 2, F.size(t) - 1), lambda a, b: F.concat(a, F.lit(" "), b))
+        return F.concat(t, F.when(F.size(t) >= 2, pairs).otherwise(F.array().cast("array<string>")))
+
+    return F.element_at(F.transform(F.array(tokens), with_pairs), 1)
 
 
 def split_column(incident_id: Column | str = "incident_id", seed: int = SPLIT_SEED) -> Column:
@@ -165,8 +170,8 @@ def make_estimator(kind: str, seed: int = SPLIT_SEED):
 
 
 def fit_classifier(train: DataFrame, estimator: str = "naive_bayes", vocabulary_size: int = VOCABULARY_SIZE,
-                   seed: int = SPLIT_SEED) -> PipelineModel:
-    """Fit terms -> TF-IDF -> classifier on ``(description, category)`` rows.
+                   seed: int = SPLIT_SEED) -> PipelineModel | None:
+    """Fit terms -> TF-IDF -> classifier on ``(description, category)`` rows; None if they hold no terms.
 
     Terms are derived once and kept (memory, spilling to disk) for the
     vocabulary count and the fitting passes (IDF, label index, estimator).
@@ -179,7 +184,7 @@ def fit_classifier(train: DataFrame, estimator: str = "naive_bayes", vocabulary_
     try:
         vocab = [r["term"] for r in _top_terms(with_terms, vocabulary_size).collect()]
         if not vocab:
-            raise ValueError("no terms in the training rows")
+            return None
         counter = CountVectorizerModel.from_vocabulary(vocab, inputCol="terms", outputCol="tf")
         tf = counter.transform(with_terms)
         idf = IDF(inputCol="tf", outputCol="idf_raw", minDocFreq=0).fit(tf)
@@ -199,18 +204,14 @@ def fit_classifier(train: DataFrame, estimator: str = "naive_bayes", vocabulary_
 def load_model(path: str) -> PipelineModel | None:
     """The model saved at ``path``, or None when nothing is saved there.
 
-    Scoring with None gives every described row ``Unknown`` and level 0.
+    Scoring with None gives every described row ``Unknown`` and level 0. A
+    damaged model raises.
     """
-    try:
-        return PipelineModel.load(path)
-    except Exception as exc:
-        if "does not exist" in str(exc) or "PATH_NOT_FOUND" in str(exc) or "FileNotFound" in type(exc).__name__:
-            return None
-        raise
+    return PipelineModel.load(path) if path_exists(SparkSession.active(), path) else None
 
 
-def model_labels(model: PipelineModel) -> list[str]:
-    return list(model.stages[-1].getLabels())
+def model_labels(model: PipelineModel | None) -> list[str]:
+    return [] if model is None else list(model.stages[-1].getLabels())
 
 
 def model_vocabulary(model: PipelineModel) -> list[str]:

@@ -25,9 +25,10 @@ def _unfold(df: DataFrame, columns: list[str], value_type: str) -> DataFrame:
     return df.select(F.inline(pairs))
 
 
-def _ordered(df: DataFrame, columns: list[str]) -> DataFrame:
-    position = F.array_position(F.array(*[F.lit(c) for c in columns]), F.col("column"))
-    return df.orderBy(position)
+def _ordered(df: DataFrame, columns: list[str], counts: list[str] | None = None) -> DataFrame:
+    """One row for each of ``columns``, in their order; without input rows ``counts`` are 0 and the rest null."""
+    names = df.sparkSession.range(1).select(F.posexplode(F.array(*[F.lit(c) for c in columns])).alias("position", "column"))
+    return names.join(df, "column", "left").fillna(0, counts or []).orderBy("position").select(*df.columns)
 
 
 def preview(df: DataFrame, n: int = 5, order: list[str] | None = None) -> DataFrame:
@@ -86,7 +87,7 @@ def describe_numeric(df: DataFrame, columns: list[str] = NUMERIC_COLUMNS) -> Dat
         *[F.when(F.col("count") > 0, F.col("q")[i]).alias(f"q{int(q * 100)}") for i, q in enumerate(QUARTILES)],
         "max",
     )
-    return _ordered(out, columns)
+    return _ordered(out, columns, ["count"])
 
 
 def approx_quartiles(df: DataFrame, columns: list[str] = NUMERIC_COLUMNS, accuracy: int = 10_000) -> DataFrame:
@@ -129,13 +130,14 @@ def describe_text(df: DataFrame, columns: list[str] = TEXT_COLUMNS) -> DataFrame
             F.coalesce(-F.col("top.neg"), F.lit(0)).cast("long").alias("freq"),
         ),
         columns,
+        ["count", "unique", "freq"],
     )
 
 
 def cardinalities(df: DataFrame, columns: list[str] = CATEGORICAL_COLUMNS) -> DataFrame:
     """Exact number of distinct non-null values per column (exact text)."""
     counts = _value_counts(df, columns)
-    return _ordered(counts.groupBy("column").agg(F.count("value").alias("distinct")), columns)
+    return _ordered(counts.groupBy("column").agg(F.count("value").alias("distinct")), columns, ["distinct"])
 
 
 def approx_cardinalities(df: DataFrame, columns: list[str] = CATEGORICAL_COLUMNS + ["address"],

@@ -51,6 +51,14 @@ def _escape(label: str) -> str:
     return "".join("\\" + ch if not ch.isalnum() and ch != " " else ch for ch in label)
 
 
+# A decimal number; casts alone would also take suffixes such as ``1f``.
+_NUMBER = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z"
+
+
+def _line_pattern(label: str) -> str:
+    return f"{_FLAGS}{_escape(label)}:?\\s*(.+?)\\n"
+
+
 def line_field(text: Column, label: str) -> Column:
     """First match of ``label``, optional ':', any whitespace, then the shortest text up to '\\n'.
 
@@ -58,8 +66,7 @@ def line_field(text: Column, label: str) -> Column:
     value or no match gives null. Whitespace after the label may cross a
     newline, so a blank field reads the text of the next line.
     """
-    pattern = f"{_FLAGS}{_escape(label)}:?\\s*(.+?)\\n"
-    return empty_to_null(strip_ws(F.regexp_extract(text, pattern, 1)))
+    return empty_to_null(strip_ws(F.regexp_extract(text, _line_pattern(label), 1)))
 
 
 def description_field(text: Column) -> Column:
@@ -163,13 +170,16 @@ def extract_fields(decoded: DataFrame, keep: list[str] | None = None) -> DataFra
     text = F.col("text")
     fields = {name: line_field(text, label) for name, label in LINE_FIELDS}
     matched, a, b = coordinate_parts(text)
-    lat, lon = a.try_cast("double"), b.try_cast("double")
+    lat, lon = (F.when(x.rlike(_NUMBER), x.try_cast("double")) for x in (a, b))
     numeric = lat.isNotNull() & lon.isNotNull()
     description = description_field(text)
     any_field = F.lit(False)
     for c in [*fields.values(), description]:
         any_field = any_field | c.isNotNull()
     any_field = any_field | matched
+    # A label with a blank value is still a labelled field.
+    for _, label in LINE_FIELDS:
+        any_field = any_field | text.rlike(_line_pattern(label))
     ts = parse_timestamp(fields["date_text"], REPORT_FORMATS)
     error = (
         F.when(F.col("error").isNotNull(), F.col("error"))

@@ -108,14 +108,13 @@ def merge_batch(spark: SparkSession, path: str, batch: DataFrame, key: str = "in
     merged = latest_versions(stored.unionByName(incoming), key, order)
     staging = f"{checkpoint_root(spark)}/blotter-merge/{uuid.uuid4().hex}"
     merged.write.parquet(staging)
-    try:
-        (
-            spark.read.schema(merged.schema).parquet(staging)
-            .repartition(BUCKET)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(BUCKET)
-            .parquet(path)
-        )
-    finally:
-        _delete(spark, staging)
+    (
+        spark.read.schema(merged.schema).parquet(staging)
+        .repartition(BUCKET)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(BUCKET)
+        .parquet(path)
+    )
+    # If the overwrite fails, the staged rows may be the only copy and stay for recovery.
+    _delete(spark, staging)

@@ -20,6 +20,7 @@ from blotter.operators.sampling import category_examples
 from blotter.plans.common import enriched_incidents
 from blotter.session import output_root
 from blotter.sources import tables
+from blotter.sources.models import newest_model, publish_model
 from blotter.sources.sinks import write_table
 
 # Estimator behind the saved incident classifier.
@@ -27,14 +28,7 @@ DEFAULT_ESTIMATOR = "naive_bayes"
 
 # Part of every model folder name; bumped when the pipeline's stages change,
 # so a model saved by an older layout is never loaded by newer code.
-MODEL_LAYOUT = "v1"
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists on the file system that holds it."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+MODEL_LAYOUT = "v2"
 
 
 def model_path(spark: SparkSession, tables_dir: str, name: str = "incident_classifier") -> str:
@@ -74,13 +68,17 @@ def tfidf_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
     return clf.tfidf_weights(_side(spark, tables_dir, "train"))
 
 
-def _fit_and_save(spark: SparkSession, train: DataFrame, path: str, estimator: str) -> PipelineModel:
+def _fit_and_save(spark: SparkSession, train: DataFrame, root: str, path: str | None, estimator: str) -> PipelineModel | None:
+    """Fit and save, as a new version below ``root`` or to ``path`` if given; None without labelled rows."""
     model = clf.fit_classifier(train, estimator=estimator)
-    model.write().overwrite().save(path)
-    return PipelineModel.load(path)
+    if model is not None and path:
+        model.write().overwrite().save(path)
+    elif model is not None:
+        publish_model(spark, model, root)
+    return model
 
 
-def _test_accuracy(spark: SparkSession, tables_dir: str, model: PipelineModel) -> DataFrame:
+def _test_accuracy(spark: SparkSession, tables_dir: str, model: PipelineModel | None) -> DataFrame:
     scored = clf.classify(_side(spark, tables_dir, "test"), model, tables.taxonomy(spark, tables_dir))
     return clf.accuracy(scored)
 
@@ -92,9 +90,8 @@ def train_incident_classifier(spark: SparkSession, tables_dir: str, estimator: s
     Returns one row: train rows, test rows, distinct training labels and
     test accuracy. Fitting is eager, so the row holds computed figures.
     """
-    target = path or model_path(spark, tables_dir)
     train = _side(spark, tables_dir, "train")
-    model = _fit_and_save(spark, train, target, estimator)
+    model = _fit_and_save(spark, train, model_path(spark, tables_dir), path, estimator)
     acc = _test_accuracy(spark, tables_dir, model).first()
     sizes = train.agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("category").alias("classes")).first()
     return spark.createDataFrame(
@@ -103,18 +100,20 @@ def train_incident_classifier(spark: SparkSession, tables_dir: str, estimator: s
     )
 
 
-def incident_classifier(spark: SparkSession, tables_dir: str) -> PipelineModel:
-    """The saved incident classifier, fitted and saved first if there is none."""
-    path = model_path(spark, tables_dir)
-    if not path_exists(spark, path):
-        train_incident_classifier(spark, tables_dir, path=path).collect()
-    return PipelineModel.load(path)
+def incident_classifier(spark: SparkSession, tables_dir: str) -> PipelineModel | None:
+    """The saved incident classifier, fitted and saved first if there is none; None without labelled rows."""
+    root = model_path(spark, tables_dir)
+    return newest_model(spark, root) or _fit_and_save(
+        spark, _side(spark, tables_dir, "train"), root, None, DEFAULT_ESTIMATOR
+    )
 
 
 def train_forest_classifier(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
     """Fit the 100-tree random forest on the training split, save it, report test accuracy."""
-    target = path or model_path(spark, tables_dir, "incident_forest")
-    model = _fit_and_save(spark, _side(spark, tables_dir, "train"), target, "random_forest")
+    root = model_path(spark, tables_dir, "incident_forest")
+    model = _fit_and_save(spark, _side(spark, tables_dir, "train"), root, path, "random_forest")
+    if model is None:
+        raise ValueError("no labelled rows to fit the forest on")
     forest = model.stages[4]
     acc = _test_accuracy(spark, tables_dir, model)
     return acc.select(
@@ -126,10 +125,12 @@ def train_forest_classifier(spark: SparkSession, tables_dir: str, path: str | No
 
 def forest_classifier(spark: SparkSession, tables_dir: str) -> PipelineModel:
     """The saved random forest, fitted and saved first if there is none."""
-    path = model_path(spark, tables_dir, "incident_forest")
-    if not path_exists(spark, path):
-        train_forest_classifier(spark, tables_dir, path=path).collect()
-    return PipelineModel.load(path)
+    root = model_path(spark, tables_dir, "incident_forest")
+    found = newest_model(spark, root)
+    if found is None:
+        train_forest_classifier(spark, tables_dir)
+        found = newest_model(spark, root)
+    return found
 
 
 def scored_test_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -172,15 +173,12 @@ def classify_descriptions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return clf.classify(requests, incident_classifier(spark, tables_dir), tables.taxonomy(spark, tables_dir))
 
 
-def scoring_model(spark: SparkSession, tables_dir: str) -> PipelineModel:
+def scoring_model(spark: SparkSession, tables_dir: str) -> PipelineModel | None:
     """The saved classifier, else one fitted on the whole table and kept for next time."""
-    trained = model_path(spark, tables_dir)
-    if path_exists(spark, trained):
-        return PipelineModel.load(trained)
     kept = model_path(spark, tables_dir, "incident_classifier_all")
-    if not path_exists(spark, kept):
-        return _fit_and_save(spark, clf.labelled(enriched_incidents(spark, tables_dir)), kept, DEFAULT_ESTIMATOR)
-    return PipelineModel.load(kept)
+    return newest_model(spark, model_path(spark, tables_dir)) or newest_model(spark, kept) or _fit_and_save(
+        spark, clf.labelled(enriched_incidents(spark, tables_dir)), kept, None, DEFAULT_ESTIMATOR
+    )
 
 
 def score_prediction_requests(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
@@ -188,15 +186,15 @@ def score_prediction_requests(spark: SparkSession, tables_dir: str, path: str |
 
     Examples come from the whole unfiltered table. The per-category example
     table has one row per category the model can predict (a bounded label
-    set), so it is broadcast to the requests.
+    set), which Spark broadcasts when it is small.
     """
     model = scoring_model(spark, tables_dir)
     taxonomy = tables.taxonomy(spark, tables_dir)
     requests = tables.prediction_requests(spark, tables_dir)
     scored = clf.classify(requests, model, taxonomy)
     labels = spark.createDataFrame([(lbl,) for lbl in clf.model_labels(model)], "category string")
-    examples = category_examples(enriched_incidents(spark, tables_dir).join(F.broadcast(labels), "category", "left_semi"))
-    out = scored.join(F.broadcast(examples), scored["predicted_category"] == examples["category"], "left").select(
+    examples = category_examples(enriched_incidents(spark, tables_dir).join(labels, "category", "left_semi"))
+    out = scored.join(examples, scored["predicted_category"] == examples["category"], "left").select(
         "request_id",
         "requested_at",
         "predicted_category",
