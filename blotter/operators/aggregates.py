@@ -318,6 +318,26 @@ def address_hotspots(df: DataFrame, k: int = 10) -> DataFrame:
     )
 
 
+def district_severity_change(df: DataFrame) -> DataFrame:
+    """Incidents and mean severity per (district, year), and their change from the year before.
+
+    The changes are null when the district has no rows in the year before. The
+    window spans the yearly figures of one district only.
+    """
+    yearly = df.where(F.col("district").isNotNull() & F.col("year").isNotNull()).groupBy("district", "year").agg(
+        _count().alias("incidents"), F.avg("severity").cast("double").alias("avg_severity")
+    )
+    year_before = Window.partitionBy("district").orderBy("year").rangeBetween(-1, -1)
+    before, severity_before = F.max("incidents").over(year_before), F.max("avg_severity").over(year_before)
+    change = F.col("incidents") - before
+    return yearly.select(
+        "*",
+        change.alias("incidents_change"),
+        (F.lit(100.0) * change / before).alias("incidents_change_pct"),
+        (F.col("avg_severity") - severity_before).alias("severity_change"),
+    )
+
+
 def arrest_rates(df: DataFrame) -> DataFrame:
     """Per (year, category): incidents, those resolved by an arrest, and their share.
 

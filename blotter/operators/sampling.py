@@ -44,6 +44,22 @@ def category_examples(df: DataFrame, n: int = 5, seed: int = 42, key: str = "cat
     return top.groupBy(key).agg(F.sort_array(F.collect_list(value)).alias("examples"))
 
 
+def readable_examples(df: DataFrame, n: int = 5, seed: int = 42) -> DataFrame:
+    """``(category, examples)``: up to ``n`` incidents of each category with time, description, district and resolution.
+
+    Incidents are chosen by a seeded hash of their id, within each task before
+    the shuffle, so a frequent category costs little. An id with several rows
+    of a category shows one of them.
+    """
+    ranked = Window.partitionBy("category").orderBy(F.xxhash64(F.lit(f"examples:{seed}"), F.col("incident_id")), "incident_id")
+    chosen = df.where(F.col("category").isNotNull() & F.col("incident_id").isNotNull()).select(
+        "category", "incident_id", F.date_format("ts", "yyyy-MM-dd HH:mm").alias("time_text"), "description", "district", "resolution"
+    )
+    chosen = chosen.withColumn("rank", F.dense_rank().over(ranked)).where(F.col("rank") <= n)
+    row = F.min(F.struct("incident_id", "time_text", "description", "district", "resolution")).alias("row")
+    return chosen.groupBy("category", "incident_id").agg(row).groupBy("category").agg(F.sort_array(F.collect_list("row")).alias("examples"))
+
+
 def example_rows(df: DataFrame, n: int = 5, seed: int = 42, key: str = "category",
                  columns: tuple[str, ...] = ("ts", "description", "district", "resolution")) -> DataFrame:
     """Up to ``n`` seeded-random rows per non-null ``key``, with the listed columns.

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blotter.operators import classify as clf
-from blotter.operators.sampling import category_examples
+from blotter.operators.sampling import category_examples, readable_examples
 from blotter.plans.common import enriched_incidents
 from blotter.session import output_root
 from blotter.sources import tables
@@ -205,3 +205,22 @@ def score_prediction_requests(spark: SparkSession, tables_dir: str, path: str |
     target = path or f"{output_root(spark, tables_dir)}/scored_requests"
     write_table(out, target)
     return spark.read.schema(out.schema).parquet(target)
+
+
+def similar_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every typed description with its predicted category and up to five readable incidents of that category.
+
+    Examples come from the whole unfiltered table. A null or empty description
+    has neither a category nor examples.
+    """
+    model = scoring_model(spark, tables_dir)
+    scored = clf.classify(tables.prediction_requests(spark, tables_dir), model, tables.taxonomy(spark, tables_dir))
+    examples = readable_examples(enriched_incidents(spark, tables_dir)).withColumnRenamed("category", "predicted_category")
+    none = F.array().cast(examples.schema["examples"].dataType)
+    return scored.join(examples, "predicted_category", "left").select(
+        "request_id",
+        "requested_at",
+        "description",
+        "predicted_category",
+        F.when(F.col("predicted_category").isNotNull(), F.coalesce("examples", none)).alias("examples"),
+    )

@@ -205,6 +205,11 @@ def address_hotspots(spark: SparkSession, tables_dir: str) -> DataFrame:
     return agg.address_hotspots(enriched_incidents(spark, tables_dir), k=10)
 
 
+def district_severity_change(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Yearly incidents and mean severity of each district with their change from the year before, whole table."""
+    return agg.district_severity_change(enriched_incidents(spark, tables_dir))
+
+
 def arrest_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Arrest share of incidents per year and category, whole table."""
     return agg.arrest_rates(enriched_incidents(spark, tables_dir))
