@@ -27,8 +27,14 @@ LAYOUT = "v2"
 
 
 def _locations(spark: SparkSession, tables_dir: str, name: str) -> tuple[str, str]:
-    """Sink and checkpoint of a job; the checkpoint is keyed by the sink, so the two always go together."""
-    sink = f"{output_root(spark, tables_dir)}/streams/{name}-{LAYOUT}"
+    """Sink and checkpoint of a job, each keyed by where the other lies.
+
+    A stream started under another checkpoint folder reads its source from the
+    start, so it gets a sink of its own instead of one that already holds its
+    first batches and would skip them.
+    """
+    root = hashlib.sha1(checkpoint_root(spark).encode()).hexdigest()[:8]
+    sink = f"{output_root(spark, tables_dir)}/streams/{name}-{LAYOUT}-{root}"
     key = hashlib.sha1(sink.encode()).hexdigest()[:16]
     checkpoint = f"{checkpoint_root(spark)}/blotter-streams/{key}/{name}-{LAYOUT}"
     return sink, checkpoint
