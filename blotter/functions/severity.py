@@ -23,10 +23,6 @@ UNKNOWN_LEVEL = 0
 UNKNOWN_LABEL = "Unknown"
 UNKNOWN_COLOUR = "gray"
 
-# A taxonomy is small reference data; refuse tables that are clearly not one
-# rather than inline an unbounded table into every plan.
-MAX_CATEGORIES = 10_000
-
 
 def _literal_map(pairs: dict) -> Column:
     if not pairs:
@@ -41,8 +37,10 @@ def _literal_map(pairs: dict) -> Column:
 class SeverityTaxonomy:
     """Category levels plus per-level labels and colours.
 
-    The lookups compile to literal map expressions, so applying the taxonomy
-    is a projection inside whole-stage codegen: no join and no shuffle.
+    The lookups are expressions: set membership per level, and small maps from
+    level to label and colour. Applying the taxonomy is a projection inside
+    whole-stage codegen, without a join or shuffle, however many categories
+    the levels have.
     """
 
     levels: dict[str, int]
@@ -62,9 +60,7 @@ class SeverityTaxonomy:
     @classmethod
     def from_table(cls, table: DataFrame) -> "SeverityTaxonomy":
         """Read ``(category, level, label, colour)`` rows of a severity table."""
-        rows = table.select("category", "level", "label", "colour").limit(MAX_CATEGORIES + 1).collect()
-        if len(rows) > MAX_CATEGORIES:
-            raise ValueError(f"severity table has more than {MAX_CATEGORIES} rows")
+        rows = table.select("category", "level", "label", "colour").collect()
         levels, labels, colours = {}, {}, {}
         for r in rows:
             if r["category"] is None or r["level"] is None:
@@ -79,7 +75,10 @@ class SeverityTaxonomy:
     def level(self, category: Column | str) -> Column:
         """Level of an exact category match, else 0 (null included)."""
         c = F.col(category) if isinstance(category, str) else category
-        return F.coalesce(F.try_element_at(_literal_map(self.levels), c), F.lit(UNKNOWN_LEVEL)).cast("int")
+        found = F.lit(UNKNOWN_LEVEL)
+        for level in sorted(set(self.levels.values())):
+            found = F.when(c.isin([name for name, of in self.levels.items() if of == level]), F.lit(level)).otherwise(found)
+        return found.cast("int")
 
     def label(self, level: Column | str) -> Column:
         """Label of a level, ``Unknown`` for 0 or any other value."""

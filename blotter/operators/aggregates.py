@@ -4,6 +4,9 @@ Each takes whatever view the caller passes (the default view, a saved view
 or the whole table) and drops null group keys. All are grouped aggregates
 with map-side partial combine; the few windows run over already-aggregated
 rows whose count is bounded by a dimension's cardinality, not by the data.
+
+Where a function takes ``n``, the rows may be counts instead of incidents:
+``n`` then names the column that says how many incidents a row stands for.
 """
 
 from __future__ import annotations
@@ -17,43 +20,55 @@ from blotter.functions.severity import SeverityTaxonomy
 WEEKDAYS = ["Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday"]
 
 
-def _count() -> Column:
-    return F.count(F.lit(1))
+def _count(n: str | None = None, where: Column | None = None) -> Column:
+    """Number of incidents, or of those that fulfil ``where``."""
+    each = F.lit(1) if n is None else F.col(n)
+    return F.coalesce(F.sum(each if where is None else F.when(where, each)), F.lit(0)).cast("long")
+
+
+def _sum(column: str, n: str | None = None) -> Column:
+    """Sum of ``column`` over incidents."""
+    return F.sum(F.col(column) if n is None else F.col(column) * F.col(n))
+
+
+def _mean(column: str, n: str | None = None) -> Column:
+    """Mean of ``column`` over incidents."""
+    return _sum(column, n) / _count(n)
 
 
-def header_metrics(df: DataFrame) -> DataFrame:
+def header_metrics(df: DataFrame, n: str | None = None) -> DataFrame:
     """One row: ``total_incidents``, ``avg_severity`` and ``top_district``.
 
     Empty input gives 0, 0.0 and ``N/A``. The most frequent district breaks
     ties toward the lowest name. One scan: counts and severity sums per
     district (null district included), then a tiny global aggregate.
     """
-    per_district = df.groupBy("district").agg(_count().alias("n"), F.sum("severity").alias("sev"))
-    top = F.min(F.when(F.col("district").isNotNull(), F.struct((-F.col("n")).alias("neg"), F.col("district"))))
+    per_district = df.groupBy("district").agg(_count(n).alias("incidents"), _sum("severity", n).alias("sev"))
+    top = F.min(F.when(F.col("district").isNotNull(), F.struct((-F.col("incidents")).alias("neg"), F.col("district"))))
     return per_district.agg(
-        F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("total_incidents"),
-        F.coalesce(F.sum("sev") / F.sum("n"), F.lit(0.0)).cast("double").alias("avg_severity"),
+        F.coalesce(F.sum("incidents"), F.lit(0)).cast("long").alias("total_incidents"),
+        F.coalesce(F.sum("sev") / F.sum("incidents"), F.lit(0.0)).cast("double").alias("avg_severity"),
         F.coalesce(top["district"], F.lit("N/A")).alias("top_district"),
     )
 
 
-def counts_by_hour(df: DataFrame) -> DataFrame:
+def counts_by_hour(df: DataFrame, n: str | None = None) -> DataFrame:
     """Incidents per non-null hour present, by hour."""
     return (
         df.where(F.col("hour").isNotNull())
         .groupBy("hour")
-        .agg(_count().alias("incidents"))
+        .agg(_count(n).alias("incidents"))
         .orderBy("hour")
     )
 
 
-def counts_by_weekday(df: DataFrame) -> DataFrame:
+def counts_by_weekday(df: DataFrame, n: str | None = None) -> DataFrame:
     """Seven rows, Monday to Sunday, counting the stored weekday text exactly.
 
     One aggregate of seven conditional counts, unfolded into rows: no join,
     and a day with no rows still appears with 0.
     """
-    counts = df.agg(*[F.count_if(F.col("day_of_week") == F.lit(d)).alias(f"d{i}") for i, d in enumerate(WEEKDAYS)])
+    counts = df.agg(*[_count(n, F.col("day_of_week") == F.lit(d)).alias(f"d{i}") for i, d in enumerate(WEEKDAYS)])
     rows = F.array(
         *[
             F.struct(F.lit(d).alias("day_of_week"), F.lit(i + 1).alias("position"), F.col(f"d{i}").alias("incidents"))
@@ -63,21 +78,21 @@ def counts_by_weekday(df: DataFrame) -> DataFrame:
     return counts.select(F.inline(rows))
 
 
-def monthly_trend(df: DataFrame) -> DataFrame:
+def monthly_trend(df: DataFrame, n: str | None = None) -> DataFrame:
     """Incidents per ``year_month`` present, ascending; no gap filling."""
     return (
         df.where(F.col("year_month").isNotNull())
         .groupBy("year_month")
-        .agg(_count().alias("incidents"))
+        .agg(_count(n).alias("incidents"))
         .orderBy("year_month")
     )
 
 
-def severity_distribution(df: DataFrame, taxonomy: SeverityTaxonomy) -> DataFrame:
+def severity_distribution(df: DataFrame, taxonomy: SeverityTaxonomy, n: str | None = None) -> DataFrame:
     """Incidents per severity present, labelled ``Level N: LABEL``."""
     return (
         df.groupBy("severity")
-        .agg(_count().alias("incidents"))
+        .agg(_count(n).alias("incidents"))
         .select("severity", taxonomy.level_label(F.col("severity")).alias("label"), "incidents")
         .orderBy("severity")
     )
@@ -100,12 +115,12 @@ def with_rank(counts: DataFrame, order: list[Column], name: str = "rank") -> Dat
     return counts.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("int"))
 
 
-def severity_by_district(df: DataFrame) -> DataFrame:
+def severity_by_district(df: DataFrame, n: str | None = None) -> DataFrame:
     """Mean severity and count per non-null district, ranked by mean descending."""
     agg = (
         df.where(F.col("district").isNotNull())
         .groupBy("district")
-        .agg(F.avg("severity").cast("double").alias("avg_severity"), _count().alias("incidents"))
+        .agg(_mean("severity", n).cast("double").alias("avg_severity"), _count(n).alias("incidents"))
     )
     return with_rank(agg, [F.col("avg_severity").desc(), F.col("district")]).orderBy("rank")
 
@@ -130,21 +145,21 @@ def hour_weekday_matrix(df: DataFrame) -> DataFrame:
     )
 
 
-def ranked_values(df: DataFrame, column: str, k: int | None = None) -> DataFrame:
+def ranked_values(df: DataFrame, column: str, k: int | None = None, n: str | None = None) -> DataFrame:
     """Non-null values of ``column`` with their counts, most frequent first.
 
     ``rank`` is 1..n by count descending, ties by value ascending (code
     point). With ``k`` only the first ``k`` are kept, via a top-k that keeps
     ``k`` rows per partition before merging.
     """
-    counts = df.where(F.col(column).isNotNull()).groupBy(column).agg(_count().alias("incidents"))
+    counts = df.where(F.col(column).isNotNull()).groupBy(column).agg(_count(n).alias("incidents"))
     order = [F.col("incidents").desc(), F.col(column)]
     if k is not None:
         counts = counts.orderBy(*order).limit(k)
     return with_rank(counts, order).orderBy("rank")
 
 
-def _cross_counts(df: DataFrame, row_key: str, ranked: list[str], value_col: str) -> DataFrame:
+def _cross_counts(df: DataFrame, row_key: str, ranked: list[str], value_col: str, n: str | None = None) -> DataFrame:
     """Long-form counts of every ``row_key`` against each of ``ranked`` values, zeros kept.
 
     One grouped aggregate of conditional counts, like a pivot on known
@@ -154,7 +169,7 @@ def _cross_counts(df: DataFrame, row_key: str, ranked: list[str], value_col: str
         schema = f"{row_key} string, {value_col} string, {value_col}_rank int, incidents bigint"
         return df.sparkSession.createDataFrame([], schema)
     counts = df.where(F.col(row_key).isNotNull()).groupBy(row_key).agg(
-        *[F.count_if(F.col(value_col) == F.lit(v)).alias(f"c{i}") for i, v in enumerate(ranked)]
+        *[_count(n, F.col(value_col) == F.lit(v)).alias(f"c{i}") for i, v in enumerate(ranked)]
     )
     rows = F.array(
         *[
@@ -169,13 +184,14 @@ def _cross_counts(df: DataFrame, row_key: str, ranked: list[str], value_col: str
     return counts.select(row_key, F.inline(rows))
 
 
-def district_top_categories(df: DataFrame, k: int = 5) -> DataFrame:
+def district_top_categories(df: DataFrame, k: int = 5, n: str | None = None) -> DataFrame:
     """Each non-null district against the ``k`` most frequent categories of ``df``.
 
     Categories are ranked over ``df`` as a whole; a district with none of
     them keeps ``k`` zero rows. Only the ``k`` names reach the driver.
     """
-    return _cross_counts(df, "district", [r[0] for r in ranked_values(df, "category", k=k).select("category").collect()], "category")
+    top = [r["category"] for r in ranked_values(df, "category", k, n).collect()]
+    return _cross_counts(df, "district", top, "category", n)
 
 
 def district_category_matrix(df: DataFrame) -> DataFrame:
@@ -197,12 +213,12 @@ def district_category_matrix(df: DataFrame) -> DataFrame:
     )
 
 
-def district_monthly_trend(df: DataFrame) -> DataFrame:
+def district_monthly_trend(df: DataFrame, n: str | None = None) -> DataFrame:
     """Incidents and mean severity per (district, month) present."""
     return (
         df.where(F.col("district").isNotNull() & F.col("year_month").isNotNull())
         .groupBy("district", "year_month")
-        .agg(_count().alias("incidents"), F.avg("severity").cast("double").alias("avg_severity"))
+        .agg(_count(n).alias("incidents"), _mean("severity", n).cast("double").alias("avg_severity"))
         .orderBy("district", "year_month")
     )
 

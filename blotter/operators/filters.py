@@ -99,6 +99,18 @@ def default_view(df: DataFrame) -> DataFrame:
     return apply_filters(df)
 
 
+def default_view_counts(df: DataFrame, *columns: str) -> DataFrame:
+    """The default view as counts ``n`` per year, district, severity and ``columns``, from one scan of ``df``.
+
+    The latest years are found among the counts, whose number depends on the
+    distinct values only.
+    """
+    counts = df.groupBy("year", "district", "severity", *columns).agg(F.count(F.lit(1)).alias("n"))
+    age = F.dense_rank().over(Window.orderBy(F.col("year").desc_nulls_last()))
+    latest = counts.withColumn("_age", age).where(F.col("year").isNotNull() & (F.col("_age") <= DEFAULT_YEAR_COUNT))
+    return latest.drop("_age").where(F.col("district").isNotNull() & F.col("severity").isin(DEFAULT_LEVELS))
+
+
 def with_coordinates(df: DataFrame) -> DataFrame:
     """Rows having both latitude and longitude; no range check."""
     return df.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())

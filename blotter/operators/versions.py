@@ -27,10 +27,10 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from blotter.session import checkpoint_root
+from blotter.session import checkpoint_root, path_exists
 
 BUCKET = "bucket"
 
@@ -42,13 +42,27 @@ DEFAULT_BUCKETS = 64
 def latest_versions(df: DataFrame, key: str = "incident_id", order: str = "received_at") -> DataFrame:
     """One row per ``key``: the row with the greatest ``order``.
 
-    A grouped ``max_by`` with map-side partial aggregation, so an id with a
-    very large number of versions is reduced within each task before the
-    shuffle instead of being gathered into one task.
+    Spark keeps only the first row of each id within a task before it
+    shuffles, so an id with a very large number of versions costs one row per
+    task.
     """
-    cols = [c for c in df.columns]
-    latest = df.groupBy(key).agg(F.max_by(F.struct(*[F.col(c) for c in cols]), F.col(order)).alias("_row"))
-    return latest.select(*[F.col(f"_row.{c}").alias(c) for c in cols])
+    newest_first = Window.partitionBy(key).orderBy(F.col(order).desc())
+    return df.withColumn("_newest", F.row_number().over(newest_first)).where(F.col("_newest") == 1).drop("_newest")
+
+
+def version_history(df: DataFrame, key: str = "incident_id", order: str = "received_at") -> DataFrame:
+    """Every version of each ``key``, numbered from 1 by ``order``, with the ``order`` of the next one.
+
+    Adds ``version`` and ``valid_to`` (null for the last version). Rows equal
+    in ``key`` and ``order`` are copies and count once; copies are dropped
+    within each task before the shuffle.
+    """
+    versions = df.dropDuplicates([key, order])
+    oldest_first = Window.partitionBy(key).orderBy(order)
+    return versions.withColumns({
+        "version": F.row_number().over(oldest_first).cast("int"),
+        "valid_to": F.lead(order).over(oldest_first),
+    })
 
 
 def hash_buckets(buckets: int = DEFAULT_BUCKETS):
@@ -65,12 +79,6 @@ def id_ranges(width: int = 1_000_000):
     return partition
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def _delete(spark: SparkSession, path: str) -> None:
     """Remove a staging folder this module created."""
     jvm = spark.sparkContext._jvm
@@ -91,26 +99,38 @@ def merge_batch(spark: SparkSession, path: str, batch: DataFrame, key: str = "in
     ``partitioner`` maps the key column to a partition number (default
     :func:`hash_buckets`); a table must always be merged with the same one.
     """
-    part = partitioner or hash_buckets()
-    incoming = latest_versions(batch, key, order).withColumn(BUCKET, part(F.col(key)))
-    if not _exists(spark, path):
-        # Nothing stored yet: the batch's latest rows are the table. One
-        # writer per partition keeps it to one file per partition.
-        incoming.repartition(BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(path)
+    _merge(spark, path, batch, key, partitioner or hash_buckets(), lambda rows: latest_versions(rows, key, order))
+
+
+def merge_history(spark: SparkSession, path: str, batch: DataFrame, key: str = "incident_id",
+                  order: str = "received_at", partitioner: Callable[[Column], Column] | None = None) -> None:
+    """Add ``batch`` to the history at ``path`` and renumber the versions of its ids.
+
+    Batches may come in any order and more than once: a version that arrives
+    late takes its place between those already stored.
+    """
+    _merge(spark, path, batch, key, partitioner or hash_buckets(), lambda rows: version_history(rows, key, order))
+
+
+def _merge(spark: SparkSession, path: str, batch: DataFrame, key: str, part: Callable[[Column], Column],
+           reduce: Callable[[DataFrame], DataFrame]) -> None:
+    """Replace the partitions that ``batch`` touches with ``reduce`` of their stored and new rows."""
+    if not path_exists(spark, path):
+        _by_bucket(reduce(batch).withColumn(BUCKET, part(F.col(key)))).write.mode("overwrite").partitionBy(BUCKET).parquet(path)
         return
     # Partition numbers touched by one batch are few (bounded by the bucket
     # count, or by the id span of the batch); collecting them lets the
     # stored side be read with partition pruning.
-    touched = [r[0] for r in incoming.select(BUCKET).distinct().collect()]
+    touched = [r[0] for r in batch.select(part(F.col(key))).distinct().collect()]
     if not touched:
         return
-    stored = spark.read.schema(incoming.schema).parquet(path).where(F.col(BUCKET).isin(touched))
-    merged = latest_versions(stored.unionByName(incoming), key, order)
+    schema = batch.withColumn(BUCKET, F.lit(0).cast("long")).schema
+    stored = spark.read.schema(schema).parquet(path).where(F.col(BUCKET).isin(touched)).drop(BUCKET)
+    merged = reduce(stored.unionByName(batch)).withColumn(BUCKET, part(F.col(key)))
     staging = f"{checkpoint_root(spark)}/blotter-merge/{uuid.uuid4().hex}"
     merged.write.parquet(staging)
     (
-        spark.read.schema(merged.schema).parquet(staging)
-        .repartition(BUCKET)
+        _by_bucket(spark.read.schema(merged.schema).parquet(staging))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(BUCKET)
@@ -118,3 +138,8 @@ def merge_batch(spark: SparkSession, path: str, batch: DataFrame, key: str = "in
     )
     # If the overwrite fails, the staged rows may be the only copy and stay for recovery.
     _delete(spark, staging)
+
+
+def _by_bucket(rows: DataFrame) -> DataFrame:
+    """Rows gathered by bucket for writing; adaptive execution gives a large bucket several tasks and files."""
+    return rows.hint("rebalance", BUCKET)

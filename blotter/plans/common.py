@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from blotter.operators.enrich import enrich
-from blotter.operators.filters import default_view
+from blotter.operators.filters import default_view, default_view_counts
 from blotter.sources import tables
 
 
@@ -17,3 +17,8 @@ def enriched_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def default_view_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Enriched incidents under the dashboard's default selection."""
     return default_view(enriched_incidents(spark, tables_dir))
+
+
+def default_view_totals(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
+    """The default view as counts ``n`` per year, district, severity and ``columns``; reads the feed once."""
+    return default_view_counts(enriched_incidents(spark, tables_dir), *columns)

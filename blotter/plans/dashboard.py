@@ -11,24 +11,21 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from blotter.functions.display import thousands, two_decimals
 from blotter.operators import aggregates as agg
 from blotter.operators import filters
 from blotter.operators.enrich import ENRICHED_COLUMNS
-from blotter.operators.views import metrics_per_view
-from blotter.plans.common import default_view_incidents, enriched_incidents
+from blotter.operators.views import charts_per_view, metrics_per_view
+from blotter.plans.common import default_view_incidents, default_view_totals, enriched_incidents
+from blotter.session import output_root
 from blotter.sources import tables
+from blotter.sources.sinks import read_table_like, write_table
 
 
 def flagship_district_severity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Districts ranked by mean severity under the default view, from the raw feed."""
-    view = default_view_incidents(spark, tables_dir)
-    per_district = view.groupBy("district").agg(
-        F.count(F.lit(1)).alias("incidents"), F.avg("severity").cast("double").alias("avg_severity")
-    )
-    return agg.with_rank(per_district, [F.col("avg_severity").desc(), F.col("district")]).orderBy("rank")
+    return agg.severity_by_district(default_view_totals(spark, tables_dir), "n").select("district", "incidents", "avg_severity", "rank")
 
 
 def default_view_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -38,7 +35,7 @@ def default_view_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def default_view_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Count, mean severity and most frequent district of the default view."""
-    return agg.header_metrics(default_view_incidents(spark, tables_dir))
+    return agg.header_metrics(default_view_totals(spark, tables_dir), "n")
 
 
 def display_values(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -56,24 +53,34 @@ def dashboard_metrics_per_view(spark: SparkSession, tables_dir: str) -> DataFram
     return metrics_per_view(enriched_incidents(spark, tables_dir), tables.dashboard_views(spark, tables_dir))
 
 
+def dashboard_charts_per_view(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """Every chart of every saved view, written with one folder per view, so that opening a view scans no incidents."""
+    charts = charts_per_view(
+        enriched_incidents(spark, tables_dir), tables.dashboard_views(spark, tables_dir), tables.taxonomy(spark, tables_dir)
+    )
+    target = path or f"{output_root(spark, tables_dir)}/view_charts"
+    write_table(charts.hint("rebalance", "view_id"), target, partition_by=["view_id"])
+    return read_table_like(spark, target, charts)
+
+
 def counts_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Incidents per hour of day in the default view."""
-    return agg.counts_by_hour(default_view_incidents(spark, tables_dir))
+    return agg.counts_by_hour(default_view_totals(spark, tables_dir, "hour"), "n")
 
 
 def counts_by_weekday(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Incidents per stored weekday, Monday to Sunday, in the default view."""
-    return agg.counts_by_weekday(default_view_incidents(spark, tables_dir))
+    return agg.counts_by_weekday(default_view_totals(spark, tables_dir, "day_of_week"), "n")
 
 
 def monthly_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Incidents per calendar month in the default view."""
-    return agg.monthly_trend(default_view_incidents(spark, tables_dir))
+    return agg.monthly_trend(default_view_totals(spark, tables_dir, "year_month"), "n")
 
 
 def severity_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Incidents per severity level, labelled, in the default view."""
-    return agg.severity_distribution(default_view_incidents(spark, tables_dir), tables.taxonomy(spark, tables_dir))
+    return agg.severity_distribution(default_view_totals(spark, tables_dir), tables.taxonomy(spark, tables_dir), "n")
 
 
 def severity_share(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -98,7 +105,8 @@ def hour_weekday_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def district_top_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Districts against the five most frequent categories of the default view."""
-    return agg.district_top_categories(default_view_incidents(spark, tables_dir), k=5)
+    # Written once: the counts are used to find the categories and again to count them.
+    return agg.district_top_categories(default_view_totals(spark, tables_dir, "category").checkpoint(), 5, "n")
 
 
 def district_category_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -108,7 +116,7 @@ def district_category_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def top_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten most frequent categories of the default view."""
-    return agg.ranked_values(default_view_incidents(spark, tables_dir), "category", k=10)
+    return agg.ranked_values(default_view_totals(spark, tables_dir, "category"), "category", 10, "n")
 
 
 def district_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -128,7 +136,7 @@ def weekday_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def district_monthly_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly counts and mean severity per district in the default view."""
-    return agg.district_monthly_trend(default_view_incidents(spark, tables_dir))
+    return agg.district_monthly_trend(default_view_totals(spark, tables_dir, "year_month"), "n")
 
 
 def district_resolution_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

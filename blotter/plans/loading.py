@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from blotter.functions.times import FEED_FORMATS, date_part_columns, parse_timestamp
 from blotter.operators.aggregates import arrival_delays
+from blotter.operators.faults import with_faults
 from blotter.plans.common import enriched_incidents
 from blotter.session import output_root
 from blotter.sources import tables
@@ -60,3 +61,17 @@ def load_enriched_incidents(spark: SparkSession, tables_dir: str, path: str | No
 def late_arrival_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per event month: rows, rows received over 30 days late, mean and longest delay."""
     return arrival_delays(enriched_incidents(spark, tables_dir))
+
+
+def screen_incident_feed(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """Set aside feed records that charts or maps would miss or misfile, with their faults, for correction.
+
+    Writes all columns of the faulty records to ``<path>/faulty`` and the
+    records without faults to ``<path>/sound``; returns the faulty ones.
+    """
+    root = path or f"{output_root(spark, tables_dir)}/screened_feed"
+    screened = with_faults(tables.read_table(spark, tables_dir, "incident_feed"))
+    faulty = screened.where(F.size("faults") > 0)
+    write_table(faulty, f"{root}/faulty")
+    write_table(screened.where(F.size("faults") == 0).drop("faults"), f"{root}/sound")
+    return read_table_like(spark, f"{root}/faulty", faulty).select("incident_id", "received_at", "dates", "faults")

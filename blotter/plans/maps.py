@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from blotter.operators import geo
 from blotter.operators.enrich import ENRICHED_COLUMNS
+from blotter.operators.nearby import incidents_near
 from blotter.operators.sampling import sample_rows
-from blotter.plans.common import default_view_incidents
+from blotter.operators.versions import latest_versions
+from blotter.plans.common import default_view_incidents, enriched_incidents
 from blotter.sources import tables
 
 
@@ -55,6 +57,15 @@ def annotate_entered_points(spark: SparkSession, tables_dir: str) -> DataFrame:
     return geo.annotate_points(tables.entered_points(spark, tables_dir), tables.taxonomy(spark, tables_dir))
 
 
+def nearby_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number, mean severity and most frequent category of the incidents inside each entered point's circle.
+
+    Each incident counts once, by its current version.
+    """
+    current = latest_versions(enriched_incidents(spark, tables_dir))
+    return incidents_near(tables.entered_points(spark, tables_dir), current, geo.CIRCLE_RADIUS_M)
+
+
 def build_map_layers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All layers of the default view's map as one long table.
 

@@ -7,15 +7,18 @@ length, bytes), as a binary-file scan of the report folder produces; use
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blotter.operators import reports as rep
 from blotter.operators.classify import classify
+from blotter.operators.links import link_reports, unlinked_reports
+from blotter.operators.versions import latest_versions
 from blotter.plans.classifier import incident_classifier
+from blotter.plans.common import enriched_incidents
 from blotter.session import output_root
 from blotter.sources import tables
-from blotter.sources.sinks import write_table
+from blotter.sources.sinks import read_table_like, write_table
 
 CLASSIFIED_COLUMNS = rep.EXTRACTED_COLUMNS + ["predicted_category", "severity"]
 
@@ -83,3 +86,56 @@ def report_error_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("files"))
         .orderBy("month", "status")
     )
+
+
+def _filed_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Extracted fields of the filed ``.pdf`` reports, with ``file_id`` and a digest of the content."""
+    files = rep.keep_pdf_paths(tables.filed_reports(spark, tables_dir)).withColumn("digest", F.sha2("content", 256))
+    keep = ["file_id", "digest"]
+    return rep.extract_fields(rep.decode_text_pages(files, keep), keep)
+
+
+def report_incident_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each filed report with the current incidents of the same minute and address.
+
+    ``matches`` is 0 for a report without an incident and above 1 when the
+    link is ambiguous.
+    """
+    linked = link_reports(_filed_reports(spark, tables_dir), latest_versions(enriched_incidents(spark, tables_dir)))
+    return linked.select("file_id", "path", "report_number", "ts", "address", "incident_id", "matches")
+
+
+COMBINED_COLUMNS = ["source", "source_id", "ts", "category", "severity", "description", "district", "address",
+                    "latitude", "longitude"]
+
+
+def combined_incidents(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """One table of the feed's current incidents, reports about other incidents, and points entered on the map.
+
+    A report that matches an incident of the feed is left out, as is one
+    without any field; of reports with the same content the lowest ``file_id``
+    stays. Reports get their category and severity from the classifier.
+    """
+    taxonomy = tables.taxonomy(spark, tables_dir)
+    incidents = latest_versions(enriched_incidents(spark, tables_dir))
+    feed = incidents.select(F.lit("feed").alias("source"), F.col("incident_id").alias("source_id"), *COMBINED_COLUMNS[2:])
+
+    fields = [F.col(c).cast("string") for c in rep.EXTRACTED_COLUMNS if c not in ("path", "error")]
+    unlinked = unlinked_reports(_filed_reports(spark, tables_dir), incidents).where(F.coalesce(*fields).isNotNull())
+    copies = Window.partitionBy("digest").orderBy("file_id")
+    distinct = unlinked.withColumn("_copy", F.row_number().over(copies)).where(F.col("_copy") == 1)
+    reports = classify(distinct, incident_classifier(spark, tables_dir), taxonomy).select(
+        F.lit("report").alias("source"), F.col("file_id").alias("source_id"), "ts",
+        F.col("predicted_category").alias("category"), *COMBINED_COLUMNS[4:],
+    )
+
+    none = F.lit(None).cast("string")
+    points = tables.entered_points(spark, tables_dir).select(
+        F.lit("point").alias("source"), F.col("point_id").alias("source_id"), F.col("entered_at").alias("ts"), "category",
+        taxonomy.level("category").alias("severity"), "description", none.alias("district"), none.alias("address"),
+        "latitude", "longitude",
+    )
+    combined = feed.unionByName(reports).unionByName(points)
+    target = path or f"{output_root(spark, tables_dir)}/combined_incidents"
+    write_table(combined, target)
+    return read_table_like(spark, target, combined)

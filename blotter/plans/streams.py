@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.operators.enrich import ENRICHED_COLUMNS
-from blotter.operators.versions import merge_batch, read_store
+from blotter.operators.versions import merge_batch, merge_history, read_store, version_history
 from blotter.plans.common import enriched_incidents
 from blotter.session import checkpoint_root, output_root, table_path
 from blotter.sources import tables
@@ -57,6 +57,22 @@ def latest_incident_versions(spark: SparkSession, tables_dir: str, path: str | N
     return read_store(spark, store, enriched)
 
 
+def incident_history(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """Add the enriched feed to the stored history and return every version with its period of validity.
+
+    A version holds from ``valid_from``, when it was received, until the next
+    one was (``valid_to``, null for the current version), so figures can be
+    restated as of any moment.
+    """
+    enriched = enriched_incidents(spark, tables_dir)
+    store = path or f"{output_root(spark, tables_dir)}/incident_history-{LAYOUT}"
+    merge_history(spark, store, enriched)
+    values = [c for c in ENRICHED_COLUMNS if c not in ("incident_id", "received_at")]
+    return read_store(spark, store, version_history(enriched)).select(
+        "incident_id", "version", F.col("received_at").alias("valid_from"), "valid_to", *values
+    )
+
+
 def stream_enriched_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every feed record, enriched, appended exactly once to a Parquet sink."""
     sink, checkpoint = _locations(spark, tables_dir, "enriched_incidents")

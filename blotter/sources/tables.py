@@ -70,3 +70,8 @@ def entered_points(spark: SparkSession, tables_dir: str) -> DataFrame:
 def report_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A stored directory listing of report documents: path, time, length, bytes."""
     return read_table(spark, tables_dir, "report_files", ["path", "modification_time", "length", "content"])
+
+
+def filed_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Report documents written about incidents, numbered by file."""
+    return read_table(spark, tables_dir, "filed_reports", ["file_id", "path", "content"])
