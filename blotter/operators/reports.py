@@ -9,11 +9,8 @@ holds no label, yields a row with an ``error`` instead of failing the job.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from blotter.functions.text import empty_to_null, strip_ws
 from blotter.functions.times import REPORT_FORMATS, day_name, parse_timestamp
@@ -103,46 +100,6 @@ def decode_text_pages(files: DataFrame, keep: list[str] | None = None) -> DataFr
     )
 
 
-def decode_with(files: DataFrame, pages_of: Callable[[bytes], list[str]]) -> DataFrame:
-    """Decode ``(path, content)`` rows with a Python ``bytes -> pages`` function.
-
-    For binary formats such as PDF, where a third-party parser is needed:
-    runs in Arrow batches on the executors, one output row per file, and a
-    file the parser rejects gets an error row instead of failing the job.
-    """
-    import pandas as pd
-
-    def decode_batches(batches):
-        for pdf in batches:
-            texts, errors = [], []
-            for content in pdf["content"]:
-                try:
-                    pages = pages_of(bytes(content))
-                    texts.append("".join(f"{p or ''}\n" for p in pages))
-                    errors.append(None)
-                except Exception as exc:  # a bad file is recorded, never fatal
-                    texts.append(None)
-                    errors.append(f"{type(exc).__name__}: {exc}")
-            yield pd.DataFrame({"path": pdf["path"], "text": texts, "error": errors})
-
-    schema = T.StructType([
-        T.StructField("path", T.StringType()),
-        T.StructField("text", T.StringType()),
-        T.StructField("error", T.StringType()),
-    ])
-    return files.select("path", "content").mapInPandas(decode_batches, schema)
-
-
-def pdf_pages(content: bytes) -> list[str]:
-    """Page texts of a PDF using ``pdfplumber``, which must be installed on the executors."""
-    import io
-
-    import pdfplumber
-
-    with pdfplumber.open(io.BytesIO(content)) as pdf:
-        return [page.extract_text() or "" for page in pdf.pages]
-
-
 def keep_pdf_paths(files: DataFrame) -> DataFrame:
     """Files whose path ends in ``.pdf`` exactly (case-sensitive)."""
     return files.where(F.col("path").endswith(".pdf"))

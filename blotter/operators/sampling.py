@@ -79,8 +79,6 @@ def examples_for(predictions: DataFrame, examples: DataFrame, key: str = "catego
                  predicted: str = "predicted_category") -> DataFrame:
     """Attach example rows to each prediction by its predicted key.
 
-    ``examples`` holds at most ``n`` rows per key and the keys are a model's
-    label set, so it is broadcast; a prediction whose key has no rows keeps
-    one row with null example columns.
+    A prediction whose key has no rows keeps one row with null example columns.
     """
-    return predictions.join(F.broadcast(examples), predictions[predicted] == examples[key], "left").drop(key)
+    return predictions.join(examples, predictions[predicted] == examples[key], "left").drop(key)

@@ -95,19 +95,6 @@ def test_bad_file_yields_error_row(spark):
     assert rows["b.pdf"]["text"] is None and rows["b.pdf"]["error"] is not None
 
 
-def test_python_decoder_records_failures(spark):
-    # Made-up decoder: rejects files that do not start with a marker.
-    def pages(content: bytes):
-        if not content.startswith(b"OK"):
-            raise ValueError("not a document")
-        return content.decode().split("|")
-
-    files = spark.createDataFrame([("a", bytearray(b"OK1|2")), ("b", bytearray(b"xx"))], "path string, content binary")
-    rows = {r["path"]: r for r in rep.decode_with(files, pages).collect()}
-    assert rows["a"]["text"] == "OK1\n2\n" and rows["a"]["error"] is None
-    assert rows["b"]["text"] is None and "not a document" in rows["b"]["error"]
-
-
 def test_only_pdf_paths_are_kept(spark, data_root):
     out = reports.decode_report_files(spark, f"{data_root}/sf0.01")
     assert out.where(~F.col("path").endswith(".pdf")).count() == 0
