@@ -18,6 +18,9 @@ CATEGORICAL_COLUMNS = ["category", "description", "day_of_week", "district", "re
 
 QUARTILES = [0.25, 0.5, 0.75]
 
+# Ranges that a column's distinct values are cut into to find exact quartiles.
+RANGES = 256
+
 
 def _unfold(df: DataFrame, columns: list[str], value_type: str) -> DataFrame:
     """``(column, value)`` rows, one per input row and listed column."""
@@ -65,31 +68,62 @@ def describe_numeric(df: DataFrame, columns: list[str] = NUMERIC_COLUMNS) -> Dat
     """Count, mean, sample std, min, linearly interpolated quartiles and max per column.
 
     Over non-null values; ``std`` is null below two values and everything but
-    ``count`` is null for an all-null column. Exact quartiles keep one count
-    per distinct value in the aggregation buffer; use :func:`approx_quartiles`
-    for columns whose distinct values do not fit in memory.
+    ``count`` is null for an all-null column.
     """
-    values = _unfold(df, columns, "double")
+    values = _unfold(df, columns, "double").where(F.col("value").isNotNull())
     stats = values.groupBy("column").agg(
         F.count("value").alias("count"),
         F.avg("value").alias("mean"),
         F.stddev_samp("value").alias("std"),
         F.min("value").alias("min"),
-        F.percentile("value", F.array(*[F.lit(q) for q in QUARTILES])).alias("q"),
         F.max("value").alias("max"),
     )
-    out = stats.select(
+    quartiles = _exact_quartiles(values.groupBy("column", "value").agg(F.count(F.lit(1)).alias("n")))
+    out = stats.join(quartiles, "column").select(
         "column",
         "count",
         "mean",
         F.when(F.col("count") >= 2, F.col("std")).alias("std"),
         "min",
-        *[F.when(F.col("count") > 0, F.col("q")[i]).alias(f"q{int(q * 100)}") for i, q in enumerate(QUARTILES)],
+        *[F.col("q")[i].alias(f"q{int(q * 100)}") for i, q in enumerate(QUARTILES)],
         "max",
     )
     return _ordered(out, columns, ["count"])
 
 
+def _exact_quartiles(counts: DataFrame) -> DataFrame:
+    """``(column, q)`` from the number ``n`` of each ``(column, value)``.
+
+    Approximate quantiles cut each column's distinct values into ranges.
+    Counting rows per range shows which ranges hold the quartiles, and only
+    those are sorted, each in a task of its own.
+    """
+    cuts = counts.groupBy("column").agg(F.percentile_approx("value", [k / RANGES for k in range(1, RANGES)], 10 * RANGES).alias("cuts"))
+    # One row per profiled column.
+    ranged = counts.join(F.broadcast(cuts), "column").select(
+        "column", "value", "n", F.size(F.filter("cuts", lambda cut: cut < F.col("value"))).alias("range")
+    )
+    column = Window.partitionBy("column")
+    sizes = ranged.groupBy("column", "range").agg(F.sum("n").alias("rows")).select(
+        "column", "range", "rows", (F.sum("rows").over(column.orderBy("range")) - F.col("rows")).alias("before"),
+        F.transform(F.array(*[F.lit(q) for q in QUARTILES]), lambda q: q * (F.sum("rows").over(column) - 1)).alias("places"),
+    )
+    holds = F.exists("places", lambda x: (F.ceil(x) >= F.col("before")) & (F.floor(x) < F.col("before") + F.col("rows")))
+    # At most two ranges per quartile.
+    chosen = ranged.join(F.broadcast(sizes.where(holds)), ["column", "range"])
+    upto = F.col("before") + F.sum("n").over(Window.partitionBy("column", "range").orderBy("value"))
+
+    def value_at(place):
+        return F.min(F.when(F.col("upto") > place, F.col("value")))
+
+    ends = [F.struct(value_at(F.floor(F.col("places")[i])).alias("low"), value_at(F.ceil(F.col("places")[i])).alias("high"))
+            for i in range(len(QUARTILES))]
+    found = chosen.withColumn("upto", upto).groupBy("column", "places").agg(F.array(*ends).alias("ends"))
+    between = F.zip_with("ends", "places", lambda end, x: F.when(end["low"] == end["high"], end["low"]).otherwise(
+        end["low"] * (F.ceil(x) - x) + end["high"] * (x - F.floor(x))))
+    return found.select("column", between.alias("q"))
+
+
 def approx_quartiles(df: DataFrame, columns: list[str] = NUMERIC_COLUMNS, accuracy: int = 10_000) -> DataFrame:
     """Quartiles per column from a bounded-memory sketch.
 
@@ -163,3 +197,10 @@ def long_form(section: str, stage: str, df: DataFrame, key: str) -> DataFrame:
         F.lit(stage).alias("stage"), F.lit(section).alias("section"), F.col(key).cast("string").alias("column"),
         F.inline(pairs),
     )
+
+
+def preview_values(stage: str, rows: DataFrame) -> DataFrame:
+    """The result of :func:`preview` in the form of :func:`long_form`, with ``row <rank>`` as statistic."""
+    values = F.array(*[F.struct(F.lit(c).alias("column"), F.format_string("row %d", "rank").alias("statistic"), F.col(c).cast("string").alias("value"))
+                       for c in rows.columns if c != "rank"])
+    return rows.select(F.lit(stage).alias("stage"), F.lit("preview").alias("section"), F.inline(values))

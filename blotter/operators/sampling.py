@@ -7,41 +7,54 @@ driver-side loop and no per-group collection of unbounded size.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# Leading bits of a hash by which rows are counted to find where a sample ends.
+COUNTED_BITS = 20
+
 
-def row_hash(df: DataFrame, seed: int, salt: str) -> Column:
-    """A 64-bit hash of the seed, a per-use salt and every column of the row."""
-    return F.xxhash64(F.lit(f"{salt}:{seed}"), *[F.col(c) for c in df.columns])
+def row_hash(df: DataFrame, seed: int, salt: str, columns: Sequence[str] | None = None) -> Column:
+    """A 64-bit hash of the seed, a per-use salt and the row's ``columns``, all by default."""
+    return F.xxhash64(F.lit(f"{salt}:{seed}"), *[F.col(c) for c in columns or df.columns])
 
 
-def sample_rows(df: DataFrame, n: int = 5000, seed: int = 42, salt: str = "sample") -> DataFrame:
+def sample_rows(df: DataFrame, n: int = 5000, seed: int = 42, salt: str = "sample",
+                key: Sequence[str] | None = None) -> DataFrame:
     """Exactly ``min(n, rows)`` rows drawn without replacement.
 
-    Rows are ordered by a hash of their values (then by the values, so equal
-    hashes still have one order) and the first ``n`` kept: a top-n that keeps
-    ``n`` rows per partition before the final merge. Equal rows share a hash,
-    so a repeated row appears at most as often as in the input.
+    Rows are ordered by a hash of ``key`` (all columns by default), then by
+    their values, and the first ``n`` kept. Rows are first counted by the
+    leading bits of the hash, which reads only ``key``; that shows how far the
+    sample reaches, so only about ``n`` rows go to the final merge, from
+    however many partitions. A repeated row appears at most as often as in
+    the input.
     """
-    key = row_hash(df, seed, salt)
-    return df.withColumn("_key", key).orderBy("_key", *df.columns).limit(n).drop("_key")
+    rows = df.withColumn("_key", row_hash(df, seed, salt, key))
+    prefix = F.shiftright("_key", 64 - COUNTED_BITS)
+    left, last = n, None
+    for found in rows.groupBy(prefix.alias("prefix")).count().orderBy("prefix").limit(n).collect():
+        left, last = left - found["count"], found["prefix"]
+        if left <= 0:
+            break
+    if last is not None:
+        rows = rows.where(prefix <= last)
+    return rows.orderBy("_key", *df.columns).limit(n).drop("_key")
 
 
 def category_examples(df: DataFrame, n: int = 5, seed: int = 42, key: str = "category",
                       value: str = "incident_id") -> DataFrame:
     """Up to ``n`` distinct ``value``s per non-null ``key``, as ``(key, examples)``.
 
-    Distinct pairs are first spread over the cluster by (key, value); the
-    per-key top-n by hash then runs as a window whose limit Spark applies
-    within each partition before the shuffle by key, so a key holding a
-    third of all rows still sends only ``n`` values per partition onward.
+    Values are ranked by a seeded hash, and Spark applies the limit within
+    each task before the shuffle by key, so a frequent key sends few rows.
     """
-    pairs = df.where(F.col(key).isNotNull() & F.col(value).isNotNull()).select(key, value).distinct()
-    h = F.xxhash64(F.lit(f"examples:{seed}"), F.col(value))
-    w = Window.partitionBy(key).orderBy(h, F.col(value))
-    top = pairs.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= n)
-    return top.groupBy(key).agg(F.sort_array(F.collect_list(value)).alias("examples"))
+    pairs = df.where(F.col(key).isNotNull() & F.col(value).isNotNull()).select(key, value)
+    w = Window.partitionBy(key).orderBy(F.xxhash64(F.lit(f"examples:{seed}"), F.col(value)), F.col(value))
+    top = pairs.withColumn("_rank", F.dense_rank().over(w)).where(F.col("_rank") <= n)
+    return top.groupBy(key).agg(F.sort_array(F.collect_set(value)).alias("examples"))
 
 
 def readable_examples(df: DataFrame, n: int = 5, seed: int = 42) -> DataFrame:

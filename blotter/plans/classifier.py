@@ -21,7 +21,7 @@ from blotter.plans.common import enriched_incidents
 from blotter.session import output_root
 from blotter.sources import tables
 from blotter.sources.models import newest_model, publish_model
-from blotter.sources.sinks import write_table
+from blotter.sources.sinks import store_result
 
 # Estimator behind the saved incident classifier.
 DEFAULT_ESTIMATOR = "naive_bayes"
@@ -202,9 +202,7 @@ def score_prediction_requests(spark: SparkSession, tables_dir: str, path: str |
         F.when(F.col("predicted_category").isNotNull(), F.coalesce("examples", F.array().cast("array<bigint>")))
         .alias("examples"),
     )
-    target = path or f"{output_root(spark, tables_dir)}/scored_requests"
-    write_table(out, target)
-    return spark.read.schema(out.schema).parquet(target)
+    return store_result(out, f"{output_root(spark, tables_dir)}/scored_requests", path)
 
 
 def similar_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:

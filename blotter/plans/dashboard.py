@@ -20,7 +20,7 @@ from blotter.operators.views import charts_per_view, metrics_per_view
 from blotter.plans.common import default_view_incidents, default_view_totals, enriched_incidents
 from blotter.session import output_root
 from blotter.sources import tables
-from blotter.sources.sinks import read_table_like, write_table
+from blotter.sources.sinks import store_result
 
 
 def flagship_district_severity(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -58,9 +58,7 @@ def dashboard_charts_per_view(spark: SparkSession, tables_dir: str, path: str |
     charts = charts_per_view(
         enriched_incidents(spark, tables_dir), tables.dashboard_views(spark, tables_dir), tables.taxonomy(spark, tables_dir)
     )
-    target = path or f"{output_root(spark, tables_dir)}/view_charts"
-    write_table(charts.hint("rebalance", "view_id"), target, partition_by=["view_id"])
-    return read_table_like(spark, target, charts)
+    return store_result(charts.hint("rebalance", "view_id"), f"{output_root(spark, tables_dir)}/view_charts", path, ["view_id"])
 
 
 def counts_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from blotter.functions.times import FEED_FORMATS, date_part_columns, parse_timestamp
 from blotter.operators.aggregates import arrival_delays
 from blotter.operators.faults import with_faults
-from blotter.plans.common import enriched_incidents
+from blotter.plans.common import enriched_incidents, stored_incidents_root
 from blotter.session import output_root
 from blotter.sources import tables
-from blotter.sources.sinks import read_table_like, write_table
+from blotter.sources.sinks import store_result
 
 
 def read_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -38,24 +38,17 @@ def swap_coordinates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feed.select("incident_id", F.col("longitude_x").alias("latitude"), F.col("latitude_y").alias("longitude"))
 
 
-def enriched_table_path(spark: SparkSession, tables_dir: str) -> str:
-    """Where :func:`load_enriched_incidents` keeps the enriched table of ``tables_dir``."""
-    return f"{output_root(spark, tables_dir)}/enriched_incidents"
-
-
 def load_enriched_incidents(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
     """Enrich the raw feed, write it partitioned by year, and return the written table.
 
-    ``path`` defaults to :func:`enriched_table_path`. Year partitions let
-    later year filters read only the folders they need; within a year, rows
-    are clustered by district and category (the writer sorts by year anyway),
-    so Parquet row-group statistics let district and category filters skip
-    row groups.
+    Without a ``path``, row-level jobs over the default view read the written
+    table until the feed changes. Year partitions let year filters read only
+    the folders they need; within a year, rows are clustered by district and
+    category (the writer sorts by year anyway), so Parquet row-group
+    statistics let district and category filters skip row groups.
     """
-    enriched = enriched_incidents(spark, tables_dir)
-    target = path or enriched_table_path(spark, tables_dir)
-    write_table(enriched.sortWithinPartitions("year", "district", "category"), target, partition_by=["year"])
-    return read_table_like(spark, target, enriched)
+    enriched = enriched_incidents(spark, tables_dir).sortWithinPartitions("year", "district", "category")
+    return store_result(enriched, stored_incidents_root(spark, tables_dir), path, ["year"])
 
 
 def late_arrival_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -68,10 +61,11 @@ def screen_incident_feed(spark: SparkSession, tables_dir: str, path: str | None
 
     Writes all columns of the faulty records to ``<path>/faulty`` and the
     records without faults to ``<path>/sound``; returns the faulty ones.
+    Without a ``path``, each run writes new versions below ``screened_feed``.
     """
-    root = path or f"{output_root(spark, tables_dir)}/screened_feed"
+    root = f"{output_root(spark, tables_dir)}/screened_feed"
     screened = with_faults(tables.read_table(spark, tables_dir, "incident_feed"))
-    faulty = screened.where(F.size("faults") > 0)
-    write_table(faulty, f"{root}/faulty")
-    write_table(screened.where(F.size("faults") == 0).drop("faults"), f"{root}/sound")
-    return read_table_like(spark, f"{root}/faulty", faulty).select("incident_id", "received_at", "dates", "faults")
+    sound = screened.where(F.size("faults") == 0).drop("faults")
+    store_result(sound, f"{root}/sound", path and f"{path}/sound")
+    faulty = store_result(screened.where(F.size("faults") > 0), f"{root}/faulty", path and f"{path}/faulty")
+    return faulty.select("incident_id", "received_at", "dates", "faults")

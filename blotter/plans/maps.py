@@ -15,6 +15,9 @@ from blotter.operators.versions import latest_versions
 from blotter.plans.common import default_view_incidents, enriched_incidents
 from blotter.sources import tables
 
+# Rows equal in these are copies, so a sample is drawn by them.
+INCIDENT_KEY = ("incident_id", "received_at")
+
 
 def map_center(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean location of the default view."""
@@ -38,7 +41,7 @@ def marker_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sample_incidents(spark: SparkSession, tables_dir: str, n: int = geo.MARKER_SAMPLE, seed: int = 42) -> DataFrame:
     """An exact-size seeded sample of the default view, drawn before the coordinate check."""
-    return sample_rows(default_view_incidents(spark, tables_dir).select(*ENRICHED_COLUMNS), n, seed, "markers")
+    return sample_rows(default_view_incidents(spark, tables_dir).select(*ENRICHED_COLUMNS), n, seed, "markers", INCIDENT_KEY)
 
 
 def incident_markers(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -70,14 +73,15 @@ def build_map_layers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All layers of the default view's map as one long table.
 
     Rows are ``(layer, latitude, longitude, weight, colour, label, cell_x,
-    cell_y)``: one ``center`` row; a ``heat`` row per grid cell (weight =
-    points); a ``marker`` row per sampled located incident; a ``cluster``
+    cell_y)``: one ``center`` row; a ``heat`` row per located incident; a
+    ``density`` row per grid cell (weight = points); a ``marker`` row per
+    sampled located incident; a ``cluster``
     row per 80-pixel cell; and a ``severity`` row per (severity layer, cell)
     with the layer name as label.
     """
     taxonomy = tables.taxonomy(spark, tables_dir)
     view = default_view_incidents(spark, tables_dir)
-    sample = sample_rows(view.select(*ENRICHED_COLUMNS), geo.MARKER_SAMPLE, 42, "markers")
+    sample = sample_rows(view.select(*ENRICHED_COLUMNS), geo.MARKER_SAMPLE, 42, "markers", INCIDENT_KEY)
     markers = geo.incident_markers(sample, taxonomy)
     empty_cell = F.lit(None).cast("long")
     center = geo.map_center(view).select(
@@ -85,8 +89,13 @@ def build_map_layers(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.lit(None).cast("string").alias("colour"), F.lit(None).cast("string").alias("label"),
         empty_cell.alias("cell_x"), empty_cell.alias("cell_y"),
     )
-    heat = geo.density_grid(view).select(
-        F.lit("heat").alias("layer"), F.lit(None).cast("double").alias("latitude"),
+    heat = geo.heat_points(view).select(
+        F.lit("heat").alias("layer"), "latitude", "longitude", F.col("weight").cast("long"),
+        F.lit(None).cast("string").alias("colour"), F.lit(None).cast("string").alias("label"),
+        empty_cell.alias("cell_x"), empty_cell.alias("cell_y"),
+    )
+    density = geo.density_grid(view).select(
+        F.lit("density").alias("layer"), F.lit(None).cast("double").alias("latitude"),
         F.lit(None).cast("double").alias("longitude"), "weight", F.lit(None).cast("string").alias("colour"),
         F.lit(None).cast("string").alias("label"), "cell_x", "cell_y",
     )
@@ -105,4 +114,4 @@ def build_map_layers(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.lit(None).cast("double").alias("longitude"), F.col("markers").alias("weight"),
         taxonomy.colour(F.col("layer")).alias("colour"), F.col("layer_name").alias("label"), "cell_x", "cell_y",
     )
-    return reduce(DataFrame.unionByName, [center, heat, marker_rows, clusters, layered])
+    return reduce(DataFrame.unionByName, [center, heat, density, marker_rows, clusters, layered])

@@ -61,9 +61,8 @@ def approx_coordinate_quartiles(spark: SparkSession, tables_dir: str) -> DataFra
 def incident_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The notebook's profile, before and after the coordinate swap, as one long table.
 
-    Rows are ``(stage, section, column, statistic, value)``: the preview is
-    left out (see :func:`incident_preview`); shape, missing values and types
-    are given for the table as read; numeric and text summaries and
+    Rows are ``(stage, section, column, statistic, value)``: the first five
+    rows, shape, missing values and types are given for the table as read; numeric and text summaries and
     cardinalities for the enriched table, whose coordinates are given both
     unswapped ("as read") and swapped ("enriched").
     """
@@ -71,6 +70,7 @@ def incident_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     enriched = enriched_incidents(spark, tables_dir)
     unswapped = swap_coordinates(enriched)
     parts = [
+        profile.preview_values("as read", incident_preview(spark, tables_dir)),
         profile.long_form("shape", "as read", profile.shape(raw).withColumn("table", F.lit("incidents")), "table"),
         profile.long_form("nulls", "as read", profile.null_counts(raw), "column"),
         profile.long_form("types", "as read", profile.column_types(raw).drop("position"), "column"),

@@ -18,7 +18,7 @@ from blotter.plans.classifier import incident_classifier
 from blotter.plans.common import enriched_incidents
 from blotter.session import output_root
 from blotter.sources import tables
-from blotter.sources.sinks import read_table_like, write_table
+from blotter.sources.sinks import store_result
 
 CLASSIFIED_COLUMNS = rep.EXTRACTED_COLUMNS + ["predicted_category", "severity"]
 
@@ -73,9 +73,7 @@ def process_report_files(spark: SparkSession, tables_dir: str, path: str | None
     error; it never fails the job. Returns the written table.
     """
     reports = classify_reports(spark, tables_dir)
-    target = path or f"{output_root(spark, tables_dir)}/reports"
-    write_table(reports, target)
-    return spark.read.schema(reports.schema).parquet(target).select(*CLASSIFIED_COLUMNS)
+    return store_result(reports, f"{output_root(spark, tables_dir)}/reports", path)
 
 
 def report_error_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -136,6 +134,4 @@ def combined_incidents(spark: SparkSession, tables_dir: str, path: str | None =
         "latitude", "longitude",
     )
     combined = feed.unionByName(reports).unionByName(points)
-    target = path or f"{output_root(spark, tables_dir)}/combined_incidents"
-    write_table(combined, target)
-    return read_table_like(spark, target, combined)
+    return store_result(combined, f"{output_root(spark, tables_dir)}/combined_incidents", path)

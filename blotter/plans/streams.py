@@ -11,6 +11,7 @@ counted are not counted twice.
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,26 +19,29 @@ from pyspark.sql import functions as F
 from blotter.operators.enrich import ENRICHED_COLUMNS
 from blotter.operators.versions import merge_batch, merge_history, read_store, version_history
 from blotter.plans.common import enriched_incidents
-from blotter.session import checkpoint_root, output_root, table_path
+from blotter.session import checkpoint_root, output_root, path_exists, table_path
 from blotter.sources import tables
 from blotter.streaming import incidents as streams
 
 # Bumped when a job's state or sink layout changes, so old checkpoints are not reused.
-LAYOUT = "v2"
+LAYOUT = "v3"
 
 
 def _locations(spark: SparkSession, tables_dir: str, name: str) -> tuple[str, str]:
-    """Sink and checkpoint of a job, each keyed by where the other lies.
+    """Sink and checkpoint of a job.
 
-    A stream started under another checkpoint folder reads its source from the
-    start, so it gets a sink of its own instead of one that already holds its
-    first batches and would skip them.
+    The name of the sink is kept beside the checkpoint. A stream whose
+    checkpoint is elsewhere or gone reads its source from the start, so it gets
+    a new sink instead of one that holds its first batches and would skip them.
     """
-    root = hashlib.sha1(checkpoint_root(spark).encode()).hexdigest()[:8]
-    sink = f"{output_root(spark, tables_dir)}/streams/{name}-{LAYOUT}-{root}"
-    key = hashlib.sha1(sink.encode()).hexdigest()[:16]
-    checkpoint = f"{checkpoint_root(spark)}/blotter-streams/{key}/{name}-{LAYOUT}"
-    return sink, checkpoint
+    outputs = output_root(spark, tables_dir)
+    folder = f"{checkpoint_root(spark)}/blotter-streams/{hashlib.sha1(outputs.encode()).hexdigest()[:16]}/{name}-{LAYOUT}"
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder}/sinks")
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not path_exists(spark, f"{folder}/sinks"):
+        files.mkdirs(path.suffix(f"/{uuid.uuid4().hex[:12]}"))
+    sink = min(x.getPath().getName() for x in files.listStatus(path))
+    return f"{outputs}/streams/{name}-{LAYOUT}-{sink}", f"{folder}/checkpoint"
 
 
 def _source(tables_dir: str) -> str:

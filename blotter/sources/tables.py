@@ -37,6 +37,14 @@ def _fingerprint(spark: SparkSession, path: str) -> tuple:
     return tuple(sorted((str(st.getPath()), st.getLen(), st.getModificationTime()) for st in fs.listStatus(p)))
 
 
+def content_state(spark: SparkSession, path: str) -> tuple:
+    """Bytes, number of files and time of change of a table, to notice that it was replaced or extended."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    summary = files.getContentSummary(target)
+    return summary.getLength(), summary.getFileCount(), files.getFileStatus(target).getModificationTime()
+
+
 def taxonomy(spark: SparkSession, tables_dir: str) -> SeverityTaxonomy:
     """The severity taxonomy stored in ``severity_levels`` (read once per table version)."""
     path = table_path(tables_dir, "severity_levels")

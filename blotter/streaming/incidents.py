@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from blotter.functions.severity import SeverityTaxonomy
 from blotter.operators.enrich import enrich
 from blotter.operators.versions import merge_batch
+from blotter.session import path_exists
 from blotter.sources.incidents import FEED_SCHEMA, clean_feed
 
 # Records may arrive this long after the end of their event-time window
@@ -25,12 +26,12 @@ LATE_ALLOWANCE = "30 days"
 
 
 def stream_path(spark: SparkSession, path: str) -> str:
-    """A path a file stream can watch: a folder as is, a single file as a glob matching it."""
+    """A path a file stream can watch: a folder as is, a single file as a glob that only it matches."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if fs.exists(p) and not fs.getFileStatus(p).isDirectory():
-        return path + "*"
+        return f"{path[:-1]}[{path[-1]}]"
     return path
 
 
@@ -62,8 +63,11 @@ def append_enriched(spark: SparkSession, source: str, sink: str, checkpoint: str
     """Append every enriched record to a Parquet sink exactly once.
 
     The file sink's own commit log, with the checkpoint, makes replays after
-    a failure invisible to readers.
+    a failure invisible to readers. A sink skips the batches it already
+    holds, so one whose checkpoint is gone is refused rather than left short.
     """
+    if path_exists(spark, f"{sink}/_spark_metadata") and not path_exists(spark, f"{checkpoint}/metadata"):
+        raise ValueError(f"the sink {sink} holds rows, but its checkpoint {checkpoint} is gone; start a new sink")
     stream = enriched_stream(spark, source, taxonomy, files_per_batch)
     writer = stream.writeStream.format("parquet").option("checkpointLocation", checkpoint).option("path", sink)
     return _run(writer.outputMode("append"), available_now)

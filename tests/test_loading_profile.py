@@ -74,6 +74,6 @@ def test_incident_profile_has_every_section(spark, data_root):
     out = profiling.incident_profile(spark, f"{data_root}/sf0.001")
     sections = {(r["stage"], r["section"]) for r in out.select("stage", "section").distinct().collect()}
     assert sections == {
-        ("as read", "shape"), ("as read", "nulls"), ("as read", "types"), ("as read", "numeric"),
+        ("as read", "preview"), ("as read", "shape"), ("as read", "nulls"), ("as read", "types"), ("as read", "numeric"),
         ("enriched", "numeric"), ("enriched", "text"), ("enriched", "cardinality"),
     }

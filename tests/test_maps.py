@@ -29,7 +29,7 @@ def test_sample_is_exact_uniform_and_stable(spark, data_root, table_set):
     rows = view.count()
     got = sample.collect()
     assert len(got) == min(5000, rows)
-    again = sample_rows(view.repartition(13), 5000, 42, "markers").collect()
+    again = sample_rows(view.repartition(13), 5000, 42, "markers", maps.INCIDENT_KEY).collect()
     assert sorted(map(tuple, got), key=repr) == sorted(map(tuple, again), key=repr)
     in_view = {}
     for r in view.collect():
@@ -83,8 +83,9 @@ def test_entered_point_example(spark):
 
 def test_build_map_layers(spark, data_root):
     out = maps.build_map_layers(spark, f"{data_root}/sf0.001")
-    layers = {r[0] for r in out.select("layer").distinct().collect()}
-    assert layers == {"center", "heat", "marker", "cluster", "severity"}
+    layers = {r["layer"]: r["rows"] for r in out.groupBy("layer").agg(F.count("*").alias("rows")).collect()}
+    assert set(layers) == {"center", "heat", "density", "marker", "cluster", "severity"}
+    assert layers["heat"] == maps.heat_points(spark, f"{data_root}/sf0.001").count()
 
 
 def test_example_rows_are_bounded_seeded_and_from_the_category(spark, data_root):

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from blotter.functions.times import parse_timestamp
 from blotter.operators import aggregates, classify, profile
 from blotter.operators.reports import extract_fields
-from blotter.sources.models import COMPLETE, newest_model, publish_model
+from blotter.sources.models import newest_model, publish_model
+from blotter.sources.versions import COMPLETE
 
 
 def test_times_with_more_after_them_are_null(spark):
