@@ -13,7 +13,6 @@ from collections.abc import Iterator
 from html.parser import HTMLParser
 
 import pandas as pd
-import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
