@@ -2,8 +2,9 @@
 
 Every element's subtree is hashed, and Spark counts on how many pages of a host
 each hash occurs. Subtrees that recur on many of them are the site's template and
-are deleted, besides elements whose tag, role or class says that they aren't
-content. Text blocks of the article itself are kept even if other pages quote them.
+are deleted whatever their tag, besides elements whose tag, role or class says that
+they aren't content. Passages that only a few pages quote stay. Subtrees go with
+whole lines only, so a common name or link inside a sentence stays too.
 """
 
 from __future__ import annotations
@@ -42,10 +43,9 @@ BLOCKS = frozenset(
     "address article blockquote body dd details div dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 hr html li main ol p pre section summary"
     " table tbody tfoot thead tr ul caption".split()
 )
-# Blocks of running text, which are content wherever an article quotes them.
-PROSE = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre ul ol li dl dt dd table tbody thead tfoot tr td th caption figure figcaption b i em strong a span br".split())
 # An open element of the second kind ends when one of the first kind starts.
 _ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
+_WORD = re.compile(r"[^\W_]")
 _SCOPES = frozenset("ul ol dl table article section main body td th div blockquote".split())
 
 
@@ -139,52 +139,80 @@ def main_element(root: Element) -> Element:
     return max(articles, key=_plain_length, default=root)
 
 
-def template_candidates(html: str) -> set[int]:
-    """Hashes of the subtrees of a page that its site's template may consist of, as signed longs."""
-    root = parse(html)
-    main, hashes = main_element(root), subtree_hashes(root)
-    below = main.elements() if main.tag in ("article", "main") else (x for x in main.elements() if x.tag not in ("html", "body", "head"))
-    prose = PROSE if main.tag in ("article", "main") else frozenset(("br",))
-    return {_signed(hashes[id(x)]) for x in below if x.tag not in prose and not x.is_furniture()}
+def whole_lines(root: Element) -> list[Element]:
+    """Elements with words that share no line with words outside them."""
+    lines: list[int] = []
+    spans: list[tuple[Element, int, int]] = []
+    line, waiting = 0, [root]
+    while waiting:
+        part = waiting.pop()
+        if isinstance(part, str):
+            if _WORD.search(part):
+                lines.append(line)
+        elif isinstance(part, tuple):
+            element, start = part
+            line += element.tag in BLOCKS
+            if start < len(lines):
+                spans.append((element, start, len(lines)))
+        else:
+            line += part.tag in BLOCKS
+            waiting += [(part, len(lines)), *reversed(part.parts)]
+    edges = [True, *(a != b for a, b in zip(lines, lines[1:])), True]
+    return [element for element, start, end in spans if edges[start] and edges[end]]
 
 
 def _signed(value: int) -> int:
     return value - (1 << 64) if value >> 63 else value
 
 
-def extract(html: str, template: set[int]) -> str:
-    """Text blocks of the main element in page order, one to a line, without furniture and ``template`` subtrees."""
-    root = parse(html)
+def _text(root: Element, dropped: set[int]) -> str:
+    """Text blocks of the main element, one to a line, without furniture and elements whose ``id`` is in ``dropped``."""
     main = main_element(root)
-    hashes = subtree_hashes(main) if template else {}
-    prose = PROSE if main.tag in ("article", "main") else frozenset(("br",))
     pieces: list[str] = []
     waiting: list[Element | str] = [main]
     while waiting:
         part = waiting.pop()
         if isinstance(part, str):
             pieces.append(part)
-        elif part is main or not (part.is_furniture() or part.tag not in prose and _signed(hashes.get(id(part), 0)) in template):
+        elif part is main or not (id(part) in dropped or part.is_furniture()):
             edge = "\0" if part.tag in BLOCKS else " " if part.tag in ("br", "td", "th") else ""
             waiting += [edge, *reversed([x.replace("\0", " ") if isinstance(x, str) else x for x in part.parts]), edge]
     blocks = (" ".join(x.split()) for x in "".join(pieces).split("\0"))
     return "\n".join(x for x in blocks if x)
 
 
+def template_candidates(html: str) -> tuple[int, set[int]]:
+    """Hash of a page's text, and those of the subtrees that its site's template may consist of, as signed longs."""
+    root = parse(html)
+    hashes = subtree_hashes(root)
+    text = xxhash.xxh64_intdigest(_text(root, set()).encode("utf-8", "surrogatepass"))
+    return _signed(text), {_signed(hashes[id(x)]) for x in whole_lines(root)}
+
+
+def extract(html: str, template: set[int]) -> str:
+    """Text blocks of the main element in page order, one to a line, without furniture and ``template`` subtrees."""
+    root = parse(html)
+    hashes = subtree_hashes(root) if template else {}
+    return _text(root, {id(x) for x in whole_lines(root) if _signed(hashes[id(x)]) in template} if template else set())
+
+
 def site_templates(pages: DataFrame, html: str, host: Column, max_share: float = MAX_SHARE, min_pages: int = MIN_PAGES) -> DataFrame:
     """``(host, template)``: hashes of the subtrees that recur on many pages of each host.
 
-    A host has at most (elements per page) / ``max_share`` of them, however many pages it has.
+    Pages with the same text count once, so a page that its host holds many times isn't
+    taken for template. A host has at most (elements per page) / ``max_share`` of them,
+    however many pages it has.
     """
 
-    @F.pandas_udf("array<long>")
-    def candidates(values: pd.Series) -> pd.Series:
-        return pd.Series([sorted(template_candidates(x)) if x else [] for x in values], dtype=object)
+    @F.pandas_udf("text long, hashes array<long>")
+    def candidates(values: pd.Series) -> pd.DataFrame:
+        found = [template_candidates(x or "") for x in values]
+        # The null hash counts the host's pages in the same pass.
+        return pd.DataFrame({"text": [x for x, _ in found], "hashes": [[None, *sorted(x)] for _, x in found]})
 
-    # The null hash counts the host's pages in the same pass.
-    hashes = F.concat(F.array(F.lit(None).cast("long")), candidates(F.col(html)))
-    counts = pages.select(host.alias("host"), hashes.alias("hashes")).filter(F.col("host").isNotNull())
-    counts = counts.select("host", F.explode("hashes").alias("hash")).groupBy("host", "hash").count()
+    counts = pages.select(host.alias("host"), F.col(html).alias("html")).filter(F.col("host").isNotNull())
+    counts = counts.select("host", candidates("html").alias("page")).select("host", "page.text", F.explode("page.hashes").alias("hash"))
+    counts = counts.groupBy("host", "hash").agg(F.count_distinct("text").alias("count"))
     # Used twice below; written down, the pages are parsed once.
     counts = counts.filter(F.col("hash").isNull() | (F.col("count") >= min_pages)).checkpoint()
     totals = counts.filter(F.col("hash").isNull()).select("host", F.col("count").alias("pages"))
@@ -196,7 +224,7 @@ def extract_main_text(pages: DataFrame, url: str = "url", html: str = "html", ma
     """``pages`` with the column ``main_text``; it is empty if there is none or ``html`` is null.
 
     A page without a readable host has no site and loses only marked elements.
-    A host in another case is the same host. Repeated rows count as pages each.
+    A host in another case is the same host.
     """
     host = F.lower(F.try_parse_url(F.col(url), F.lit("HOST")))
 

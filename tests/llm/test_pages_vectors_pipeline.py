@@ -29,16 +29,27 @@ def page(number: int, body: str) -> str:
 
 
 def test_site_template_goes_and_prose_stays(spark):
-    rows = [(k, f"https://A.example/{k}", page(k, f"<p><b>One {k}<br><p>a &lt;  b\n c</p><ul><li>x<li>y</ul>"), "extra") for k in range(8)]
+    rows = [(k, f"https://A.example/{k}", page(k, f"<p><b>One {k}<br><p>a &lt;  b\n c{k}</p><ul><li>x{k}<li>y{k}</ul>"), "extra") for k in range(8)]
     rows += [(10, None, None, None), (11, "::not a url", page(11, ""), None), (12, "https://b.example/", "", None), (13, "https://b.example/", "<p>plain <i>text</i>", None)]
     table = spark.createDataFrame(rows, "page_id long, url string, html string, host string")
     found = {x.page_id: x.main_text for x in pages.extract_main_text(table).collect()}
-    assert found[3] == "Title 3\nOne 3\na < b c\nx\ny\nQuoted everywhere."
+    assert found[3] == "Title 3\nOne 3\na < b c3\nx3\ny3"
     assert found[10] == "" and found[12] == "" and found[13] == "plain text"
     assert found[11] == "Title 11\nRead our other stories\nQuoted everywhere."  # no site to compare with
     assert pages.extract_main_text(table.limit(0)).count() == 0
 
 
+def test_template_has_any_tag_and_whole_lines(spark):
+    notice = "<p>Write to us.</p><ul><li>Our shop</li><li>Our app</li></ul>"
+    quoted = "<blockquote>Quoted by few.</blockquote>"
+    rows = [(f"https://a.example/{k}", f"<article><p>Day {k} in <b>Rome</b></p>{quoted * (k < 2)}{notice}</article>") for k in range(30)]
+    rows += [(f"https://a.example/copy{k}", "<article><p>One page</p><p>held often</p></article>") for k in range(30)]
+    found = {x.url: x.main_text for x in pages.extract_main_text(spark.createDataFrame(rows, "url string, html string")).collect()}
+    assert found["https://a.example/1"] == "Day 1 in Rome\nQuoted by few."
+    assert found["https://a.example/9"] == "Day 9 in Rome"
+    assert found["https://a.example/copy9"] == "One page\nheld often"
+
+
 def test_vector_links_equal_all_comparisons(spark):
     rng = np.random.default_rng(2)
     rows = []
