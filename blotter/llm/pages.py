@@ -38,6 +38,8 @@ MARKS = frozenset(
     " header menu modal nav navbar navigation newsletter notice notices popup promo related share sharing sidebar social sponsor sponsored"
     " subscribe widget".split()
 )
+# First words of an article's class or id that make it a comment, a teaser or an advert. Topics are named there too, so other marks don't count.
+ARTICLE_MARKS = frozenset("ad advert advertisement comment promo related sponsored teaser".split())
 # Elements that end the line before and after them.
 BLOCKS = frozenset(
     "address article blockquote body dd details div dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 hr html li main ol p pre section summary"
@@ -69,7 +71,9 @@ class Element:
         if self.tag in FURNITURE or "hidden" in self.attrs or (self.attrs.get("role") or "").lower() in ROLES:
             return True
         named = f"{self.attrs.get('class') or ''} {self.attrs.get('id') or ''}"
-        return self.tag not in ("html", "body", "article", "main") and not MARKS.isdisjoint(re.split(r"[\s_-]+", named.lower()))
+        if self.tag == "article":
+            return any(re.split("[_-]", x)[0] in ARTICLE_MARKS for x in named.lower().split())
+        return self.tag not in ("html", "body", "main") and not MARKS.isdisjoint(re.split(r"[\s_-]+", named.lower()))
 
 
 class _Tree(HTMLParser):
@@ -127,16 +131,19 @@ def subtree_hashes(root: Element) -> dict[int, int]:
     return hashes
 
 
-def _plain_length(root: Element) -> int:
-    return sum(len(x) for element in [root, *root.elements()] for x in element.parts if isinstance(x, str))
-
-
-def main_element(root: Element) -> Element:
-    """The longest article, else the main element, else the whole page."""
-    furniture = {id(x) for top in root.elements() if top.is_furniture() for x in [top, *top.elements()]}
-    elements = [x for x in root.elements() if id(x) not in furniture]
-    articles = [x for x in elements if x.tag == "article"] or [x for x in elements if x.tag == "main" or x.attrs.get("role") == "main"]
-    return max(articles, key=_plain_length, default=root)
+def main_elements(root: Element) -> list[Element]:
+    """The outermost main and article elements in page order, else the whole page."""
+    found: list[Element] = []
+    waiting = [root]
+    while waiting:
+        element = waiting.pop()
+        if element is not root and element.is_furniture():
+            continue
+        if element.tag in ("article", "main") or (element.attrs.get("role") or "").lower() == "main":
+            found.append(element)
+        else:
+            waiting += [x for x in reversed(element.parts) if isinstance(x, Element)]
+    return found or [root]
 
 
 def whole_lines(root: Element) -> list[Element]:
@@ -166,15 +173,14 @@ def _signed(value: int) -> int:
 
 
 def _text(root: Element, dropped: set[int]) -> str:
-    """Text blocks of the main element, one to a line, without furniture and elements whose ``id`` is in ``dropped``."""
-    main = main_element(root)
+    """Text blocks of the main elements, one to a line, without furniture and elements whose ``id`` is in ``dropped``."""
     pieces: list[str] = []
-    waiting: list[Element | str] = [main]
+    waiting: list[Element | str] = [x for main in reversed(main_elements(root)) for x in (main, "\0")]
     while waiting:
         part = waiting.pop()
         if isinstance(part, str):
             pieces.append(part)
-        elif part is main or not (id(part) in dropped or part.is_furniture()):
+        elif not (id(part) in dropped or part.is_furniture()):
             edge = "\0" if part.tag in BLOCKS else " " if part.tag in ("br", "td", "th") else ""
             waiting += [edge, *reversed([x.replace("\0", " ") if isinstance(x, str) else x for x in part.parts]), edge]
     blocks = (" ".join(x.split()) for x in "".join(pieces).split("\0"))
@@ -190,7 +196,7 @@ def template_candidates(html: str) -> tuple[int, set[int]]:
 
 
 def extract(html: str, template: set[int]) -> str:
-    """Text blocks of the main element in page order, one to a line, without furniture and ``template`` subtrees."""
+    """Text blocks of the main elements in page order, one to a line, without furniture and ``template`` subtrees."""
     root = parse(html)
     hashes = subtree_hashes(root) if template else {}
     return _text(root, {id(x) for x in whole_lines(root) if _signed(hashes[id(x)]) in template} if template else set())

@@ -50,6 +50,13 @@ def test_template_has_any_tag_and_whole_lines(spark):
     assert found["https://a.example/copy9"] == "One page\nheld often"
 
 
+def test_all_articles_of_a_page_are_main_text():
+    parts = "<article><p>Part one, the longest</p></article><nav>Menu</nav><article class='tag-comment'><p>Part two</p></article>"
+    comments = "<article class='comment even'><p>First!</p></article><div class='comments'><article>Second!</article></div>"
+    assert pages.extract(f"<body><p>Aside</p>{parts}{comments}</body>", set()) == "Part one, the longest\nPart two"
+    assert pages.extract(f"<main><p>Lead</p>{parts}{comments}</main>", set()) == "Lead\nPart one, the longest\nPart two"
+
+
 def test_vector_links_equal_all_comparisons(spark):
     rng = np.random.default_rng(2)
     rows = []
