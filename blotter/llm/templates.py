@@ -2,8 +2,8 @@
 
 Texts become templates: a number, a name or a unit turns into a placeholder of its
 type, and other words into their lower-case letters. A document holds a question
-when they share a long enough run of template words and each value in the question
-stands for one value in the document and the other way round.
+when they share a long enough run of template words and equal values in the question
+are equal in the document.
 """
 
 from __future__ import annotations
@@ -72,13 +72,14 @@ _CODES = _WordCodes()
 def template(text: str) -> tuple[np.ndarray, np.ndarray, list[str]]:
     """Template codes of ``text``, the position of each in the list of its words, and that list.
 
-    A capitalised word inside a sentence is a name. Tokens without letters or digits are left out.
+    A capitalised word is a name. So is the first word of a sentence in any case, as it
+    can't be told from one. Tokens without letters or digits are left out.
     """
     words = text.split()
     codes = np.fromiter(map(_CODES.__getitem__, words), dtype=np.uint64, count=len(words))
     starts = np.ones(len(codes), dtype=bool)
     starts[1:] = codes[:-1] & _STOP != 0
-    named = (codes & _TITLE != 0) & ~starts
+    named = (codes & _TITLE != 0) | starts & (codes & _CODE > NAME)
     codes = np.where(named, np.uint64(NAME), codes & _CODE)
     at = np.flatnonzero(codes)
     return codes[at], at, words
@@ -95,9 +96,9 @@ def window_hashes(codes: np.ndarray) -> np.ndarray:
 
 
 def _consistent(theirs: list[str], ours: list[str]) -> bool:
-    """Whether equal values stand for equal values, both ways."""
+    """Whether equal values of the question are equal in the document."""
     pairs = {(_EDGES.sub("", a).lower(), _EDGES.sub("", b).lower()) for a, b in zip(theirs, ours)}
-    return len({a for a, _ in pairs}) == len(pairs) == len({b for _, b in pairs})
+    return len({a for a, _ in pairs}) == len(pairs)
 
 
 class _Questions:

@@ -146,6 +146,15 @@ def test_questions_are_found_with_other_values(spark):
     assert docs_of(spark, texts).select(templates.benchmark_items(F.col("text"), benchmark.limit(0)).alias("x")).first().x == []
 
 
+def test_names_at_sentence_starts_and_merged_values():
+    apples = "Anna has 5 apples. Ben gives her 3 more. How many apples does Anna have now?"
+    questions = templates._Questions([(1, apples), (2, QUESTION)])
+    assert questions.within(apples.replace("Anna", "Carla").replace("Ben", "Dan")) == [1]
+    assert questions.within(apples.replace("5", "4").replace("3", "4").lower()) == [1]
+    assert questions.within(apples.replace("Anna", "Carla", 1)) == []
+    assert questions.within(QUESTION.replace("60", "2")) == [2]
+
+
 def test_planted_questions_are_found(spark, data_root):
     folder = f"{data_root}/sf0.01"
     docs, items = (spark.read.parquet(table_path(folder, x)) for x in ("documents", "benchmark"))
