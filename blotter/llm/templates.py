@@ -3,7 +3,8 @@
 Texts become templates: a number, a name or a unit turns into a placeholder of its
 type, and other words into their lower-case letters. A document holds a question
 when they share a long enough run of template words and equal values in the question
-are equal in the document.
+are equal in the document. Questions too short for that, or made mostly of values,
+are found word for word.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 
 from blotter.session import table_path
 
-# Template words looked up at once. Questions with fewer words can't be told from chance.
+# Template words looked up at once.
 WINDOW = 8
 # Words in a row that a document must share with a question, or the whole question if it is shorter.
 MIN_RUN = 13
@@ -69,6 +70,26 @@ class _WordCodes(dict):
 _CODES = _WordCodes()
 
 
+class _ExactCodes(dict):
+    """Hash of each word seen so far, without case and the marks around it; 0 if nothing else is left."""
+
+    def __missing__(self, word: str) -> int:
+        if len(self) > 300_000:
+            self.clear()
+        data = _EDGES.sub("", word).lower().encode("utf-8", "surrogatepass")
+        self[word] = code = (zlib.crc32(data) << 32 | zlib.crc32(data[::-1], 77)) if data else 0
+        return code
+
+
+_EXACT = _ExactCodes()
+
+
+def exact_codes(words: list[str]) -> np.ndarray:
+    """Hashes of ``words`` without those that have no letters or digits."""
+    codes = np.fromiter(map(_EXACT.__getitem__, words), dtype=np.uint64, count=len(words))
+    return codes[codes != 0]
+
+
 def template(text: str) -> tuple[np.ndarray, np.ndarray, list[str]]:
     """Template codes of ``text``, the position of each in the list of its words, and that list.
 
@@ -85,11 +106,11 @@ def template(text: str) -> tuple[np.ndarray, np.ndarray, list[str]]:
     return codes[at], at, words
 
 
-def window_hashes(codes: np.ndarray) -> np.ndarray:
-    """Hash of every run of ``WINDOW`` codes."""
-    count = max(0, len(codes) - WINDOW + 1)
+def window_hashes(codes: np.ndarray, size: int = WINDOW) -> np.ndarray:
+    """Hash of every run of ``size`` codes."""
+    count = max(0, len(codes) - size + 1)
     hashes = np.zeros(count, dtype=np.uint64)
-    for k in range(WINDOW):
+    for k in range(size):
         hashes = (hashes ^ codes[k : k + count]) * _FACTOR
         hashes ^= hashes >> np.uint64(29)
     return hashes
@@ -102,7 +123,10 @@ def _consistent(theirs: list[str], ours: list[str]) -> bool:
 
 
 class _Questions:
-    """Templates of some questions and the sorted hashes of their windows."""
+    """Templates of some questions and the sorted hashes of their windows.
+
+    Windows made mostly of values aren't looked up, as they fit too many texts.
+    """
 
     def __init__(self, rows: list[tuple[int, str]]):
         self.ids = [k for k, _ in rows]
@@ -118,6 +142,15 @@ class _Questions:
         self.places = np.array([x[1:] for x in entries], dtype=np.int64).reshape(-1, 2)
         self.known = np.zeros(1 << 20, dtype=bool)
         self.known[self.hashes >> np.uint64(44)] = True
+        # The first word's code depends on what stands before it, so a window that starts there isn't enough.
+        covered = {item for _, item, at in entries if at and len(self.texts[item][0]) > MIN_RUN}
+        # Whole questions by the number of their first words looked up and the hash of these.
+        self.exact: dict[int, dict[int, list[tuple[int, np.ndarray]]]] = defaultdict(lambda: defaultdict(list))
+        for item, (_, _, words) in enumerate(self.texts):
+            if item not in covered and len(codes := exact_codes(words)):
+                size = min(len(codes), WINDOW)
+                self.exact[size][int(window_hashes(codes[:size], size)[0])].append((self.ids[item], codes))
+        self.firsts = {size: np.array(sorted(found), dtype=np.uint64) for size, found in self.exact.items()}
 
     def within(self, text: str) -> list[int]:
         """Ids of the questions that ``text`` holds, in order."""
@@ -128,16 +161,34 @@ class _Questions:
             low, high = np.searchsorted(self.hashes, hashes[place], "left"), np.searchsorted(self.hashes, hashes[place], "right")
             for item, start in self.places[low:high]:
                 runs[int(item), int(place - start)].append(int(start))
-        return sorted({self.ids[item] for (item, shift), starts in runs.items() if self._holds(item, shift, starts, codes, at, words)})
+        found = {self.ids[item] for (item, shift), starts in runs.items() if self._holds(item, shift, starts, codes, at, words)}
+        return sorted(found | self._word_for_word(words) if self.firsts else found)
+
+    def _word_for_word(self, words: list[str]) -> set[int]:
+        codes, found = exact_codes(words), set()
+        for size, firsts in self.firsts.items():
+            hashes = window_hashes(codes, size)
+            for place in np.flatnonzero(np.isin(hashes, firsts)):
+                for key, question in self.exact[size][int(hashes[place])]:
+                    if key not in found and np.array_equal(codes[place : place + len(question)], question):
+                        found.add(key)
+        return found
 
     def _holds(self, item: int, shift: int, starts: list[int], codes: np.ndarray, at: np.ndarray, words: list[str]) -> bool:
         theirs, their_at, their_words = self.texts[item]
         needed = min(MIN_RUN, len(theirs))
+        first = max(0, -shift)
+        last = min(len(theirs), len(codes) - shift)
+        breaks = first + np.flatnonzero(theirs[first:last] != codes[first + shift : last + shift])
         for run in np.split(starts, np.flatnonzero(np.diff(starts) > WINDOW) + 1):
-            span = np.arange(run[0], run[-1] + WINDOW)
-            slots = span[theirs[span] <= NAME]
-            if len(span) >= needed and _consistent([their_words[their_at[x]] for x in slots], [words[at[x + shift]] for x in slots]):
-                return True
+            # All equal words around the run, else those of its windows alone.
+            after = np.searchsorted(breaks, run[0])
+            widest = (breaks[after - 1] + 1 if after else first, breaks[after] if after < len(breaks) else last)
+            for low, high in (widest, (run[0], run[-1] + WINDOW)):
+                span = np.arange(low, high)
+                slots = span[theirs[span] <= NAME]
+                if len(span) >= needed and _consistent([their_words[their_at[x]] for x in slots], [words[at[x + shift]] for x in slots]):
+                    return True
         return False
 
 
@@ -152,7 +203,8 @@ def _look_up(questions: _Questions, text: Column) -> Column:
 def benchmark_items(text: Column, benchmark: DataFrame, key: str = "item_id", question: str = "text", pass_words: int = PASS_WORDS) -> Column:
     """Ids of the questions of ``benchmark`` that each text holds, as a sorted array.
 
-    Null ids and questions are left out. Null texts hold nothing. The questions
+    Null ids and questions are left out. Null texts hold nothing. A question of few
+    words is held by every text with these words in a row, however common they are. The questions
     are sent to the executors in blocks of about ``pass_words`` words, each of
     which is looked up in every text.
     """

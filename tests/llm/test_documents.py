@@ -140,7 +140,7 @@ def test_questions_are_found_with_other_values(spark):
         " ".join(QUESTION.split()[:9]),
     ]
     found = docs_of(spark, texts).select("doc_id", templates.benchmark_items(F.col("text"), benchmark).alias("x")).orderBy("doc_id").collect()
-    assert [x.x for x in found] == [[7], [7], [], [], [], [], [], []]
+    assert [x.x for x in found] == [[7], [7], [], [9], [], [], [], []]
     blocks = docs_of(spark, texts).select(templates.benchmark_items(F.col("text"), benchmark, pass_words=5).alias("x")).first().x
     assert blocks == [7]
     assert docs_of(spark, texts).select(templates.benchmark_items(F.col("text"), benchmark.limit(0)).alias("x")).first().x == []
@@ -155,6 +155,14 @@ def test_names_at_sentence_starts_and_merged_values():
     assert questions.within(QUESTION.replace("60", "2")) == [2]
 
 
+def test_short_questions_and_those_of_values_are_found():
+    asked = ["What is the capital of France?", "Add 12 and 7, 30, 41, 5, 66, 8, 90, 13 and 2 km", "Tom, Ann, Eve, Max and Kim share what they find on one day"]
+    questions = templates._Questions(list(enumerate(asked)))
+    for k, question in enumerate(asked):
+        assert questions.within(f"they asked {question} Nobody knew.") == questions.within(question.lower()) == [k]
+    assert questions.within("What is the capital of Spain? Add 12 and 7, 30, 41, 5, 66, 8, 90, 13 and 3 km") == []
+
+
 def test_planted_questions_are_found(spark, data_root):
     folder = f"{data_root}/sf0.01"
     docs, items = (spark.read.parquet(table_path(folder, x)) for x in ("documents", "benchmark"))
