@@ -64,10 +64,17 @@ def test_lines_repeated_on_a_site_go(spark):
     assert texts[3] == f"{long.format(3)}\n\nend 3"
     assert texts[12].startswith("notice")  # four pages are too few
     assert texts[20] is None and texts[21] == "notice" and texts[None] == ""
-    assert texts[22] == "notice"  # nothing else would be left of it
+    assert texts[22] == ""
     assert lines.drop_boilerplate_lines(docs.limit(0)).count() == 0
 
 
+def test_short_pages_lose_boilerplate_and_copies_stay(spark):
+    notice = "a notice that is much longer than the page's own words"
+    texts = [f"{notice}\nown {k}" for k in range(20)] + ["one page\nheld often"] * 20
+    found = [x.text for x in lines.drop_boilerplate_lines(docs_of(spark, texts)).orderBy("doc_id").collect()]
+    assert found == [f"own {k}" for k in range(20)] + ["one page\nheld often"] * 20
+
+
 # SimHash
 
 
