@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -137,18 +138,25 @@ def near_duplicate_vectors(vectors: DataFrame, min_cosine: float = MIN_COSINE, s
     Vectors of one label are linked at a cosine of ``min_cosine`` or more.
     ``n_links`` counts the others linked directly, ``component_id`` is the
     smallest id reachable by links. Without a label, and with a null, empty or
-    zero embedding, one with null or non-finite components, or one of another
-    length than most, a vector links with nothing. Equal vectors of a label are
-    compared with others once, however many there are.
+    zero embedding, or one with null or non-finite components, a vector links with
+    nothing. Vectors of each length have an index of their own. Equal vectors of a
+    label are compared with others once, however many there are.
     """
     largest = F.lit(float("inf"))
     sound = F.forall("embedding", lambda x: x.isNotNull() & (F.abs(x.cast("double")) < largest)) & F.exists("embedding", lambda x: x != 0)
     valid = vectors.filter(F.col("label").isNotNull() & sound)
-    sizes = valid.groupBy(F.size("embedding").alias("size")).count().orderBy(F.desc("count"), "size").first()
-    single = vectors.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))
-    if sizes is None:
-        return single
-    classes = valid.filter(F.size("embedding") == sizes.size).groupBy("label", "embedding")
+    sizes = [x.size for x in valid.select(F.size("embedding").alias("size")).distinct().orderBy("size").collect()]
+    if not sizes:
+        return vectors.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))
+    result = reduce(DataFrame.unionByName, [_linked_classes(valid.filter(F.size("embedding") == x), min_cosine, sample, cell) for x in sizes])
+    return vectors.select("vec_id", "label", "embedding").join(result, ["label", "embedding"], "left").select(
+        "vec_id", F.coalesce("n_links", F.lit(0).cast("long")).alias("n_links"), F.coalesce("component_id", "vec_id").alias("component_id")
+    )
+
+
+def _linked_classes(valid: DataFrame, min_cosine: float, sample: int, cell: int) -> DataFrame:
+    """``(label, embedding, n_links, component_id)`` for the distinct vectors of one length."""
+    classes = valid.groupBy("label", "embedding")
     classes = classes.agg(F.min("vec_id").alias("id"), F.count("*").alias("copies")).checkpoint()
     count = classes.count()
     fitted = classes.orderBy(F.xxhash64("id")).limit(sample).select(F.col("embedding").cast("array<double>").alias("vector")).toArrow()
@@ -203,15 +211,12 @@ def near_duplicate_vectors(vectors: DataFrame, min_cosine: float = MIN_COSINE, s
     found = sides.groupBy("label", "list", "m", "q").applyInArrow(compare, "id long, links long, other long").checkpoint()
     links = found.groupBy("id").agg(F.sum("links").alias("links"))
     groups = connected_components(found.select(F.col("id").alias("a"), F.col("other").alias("b")))
-    result = classes.join(links, "id", "left").join(groups, "id", "left").select(
+    return classes.join(links, "id", "left").join(groups, "id", "left").select(
         "label",
         "embedding",
         (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
         F.coalesce("component", "id").alias("component_id"),
     )
-    return vectors.select("vec_id", "label", "embedding").join(result, ["label", "embedding"], "left").select(
-        "vec_id", F.coalesce("n_links", F.lit(0).cast("long")).alias("n_links"), F.coalesce("component_id", "vec_id").alias("component_id")
-    )
 
 
 def embedding_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

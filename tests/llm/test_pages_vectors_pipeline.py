@@ -80,6 +80,13 @@ def test_vector_links_equal_all_comparisons(spark):
     assert vectors.near_duplicate_vectors(table.limit(0)).count() == 0
 
 
+def test_vectors_of_every_length_are_linked(spark):
+    rows = [(k, [1.0, 2.0, float(k // 2 * 9)], 0) for k in range(6)] + [(k, [3.0, 1.0], 0) for k in range(6, 9)]
+    found = vectors.near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int"), min_cosine=0.9999)
+    got = {x.vec_id: (x.n_links, x.component_id) for x in found.collect()}
+    assert [got[k] for k in (0, 1, 6, 7, 8)] == [(1, 0), (1, 0), (2, 6), (2, 6), (2, 6)]
+
+
 def test_stages_keep_columns_and_odd_rows(spark, data_root):
     folder = f"{data_root}/odd"
     docs = spark.read.parquet(f"{folder}/documents.parquet")
