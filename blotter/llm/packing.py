@@ -9,8 +9,8 @@ sequences have nothing left.
 
 from __future__ import annotations
 
+import json
 import os
-import re
 import zlib
 from collections.abc import Iterator
 from functools import cache
@@ -18,6 +18,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -32,45 +33,59 @@ GROUP_PIECES = 50_000
 _PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
-class _UnitIds(dict):
-    """Token ids, as little-endian 32-bit bytes, of each space-delimited unit seen so far.
+# Pieces of text whose ids a worker remembers, about 40 MB.
+_REMEMBERED = 200_000
 
-    Frequent units come early, so a full table stops taking in new ones.
-    """
+# What a byte-level tokenizer encodes one by one: a word, number or run of marks with the space before it, or white space.
+_PRE_TOKENS = regex.compile(
+    r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
+)
+
+
+def _byte_characters() -> dict[int, int]:
+    """The character that stands for each byte in byte-level vocabularies: itself if it is visible, else one from 256 on."""
+    visible = {*range(33, 127), *range(161, 256)} - {173}
+    others = [x for x in range(256) if x not in visible]
+    return {x: 256 + k for k, x in enumerate(others)}
 
-    def __init__(self, tokenizer, prefix: str):
-        self.tokenizer, self.prefix = tokenizer, prefix
 
-    def __missing__(self, unit: str) -> bytes:
-        ids = np.array(self.tokenizer.encode(self.prefix + unit, add_special_tokens=False).ids, dtype="<u4").tobytes()
-        if len(self) < 400_000:
-            self[unit] = ids
+class _PieceIds(dict):
+    """Token ids, as little-endian 32-bit bytes, of each piece seen so far; it starts anew when it grows large."""
+
+    def __init__(self, model):
+        self.model, self.characters = model, _byte_characters()
+
+    def __missing__(self, piece: str) -> bytes:
+        found = self.model.tokenize(piece.encode().decode("latin-1").translate(self.characters))
+        if len(self) >= _REMEMBERED:
+            self.clear()
+        self[piece] = ids = np.array([x.id for x in found], dtype="<u4").tobytes()
         return ids
 
 
 class TextTokenizer:
-    """A byte-level BPE tokenizer that encodes each distinct space-delimited unit once.
+    """A byte-level BPE tokenizer that encodes a piece of text once while it is remembered.
 
-    Such tokenizers split a text before every space that follows a character
-    other than white space, and encode the parts independently. A text with
-    white space before a space is encoded as a whole.
+    The ids are those of the tokenizer itself. It also takes texts that hold one of its
+    special tokens, such as an end-of-text mark, and texts of another kind of vocabulary.
     """
 
-    _TOGETHER = re.compile(r"\s ")
-
     def __init__(self, definition: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True
-        self.whole, self.first, self.rest = (_UnitIds(self.tokenizer, x) for x in ("", "", " "))
+        parts = json.loads(definition)
+        splitter = parts.get("pre_tokenizer") or {}
+        plain = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True) and not splitter.get("add_prefix_space")
+        self.by_piece = plain and not parts.get("normalizer")
+        self.special = [x["content"] for x in parts.get("added_tokens", [])]
+        self.pieces = _PieceIds(self.tokenizer.model)
 
     def ids(self, text: str) -> bytes:
         """Token ids of ``text`` as little-endian 32-bit bytes."""
-        if self._TOGETHER.search(text):
+        if not self.by_piece or any(x in text for x in self.special):
             return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
-        first, *rest = text.split(" ")
-        return self.first[first] + b"".join(map(self.rest.__getitem__, rest))
+        return b"".join(map(self.pieces.__getitem__, _PRE_TOKENS.findall(text)))
 
 
 @cache
@@ -144,7 +159,8 @@ def _best_exchange(source: list[int], target: list[int], lengths: list[int], roo
 def empty_bins(bins: list[list[int]], lengths: list[int], size: int, neighbours: int = 50) -> list[list[int]]:
     """``bins`` after local search: emptier bins give to fuller ones, until some are empty.
 
-    Each round looks at the ``neighbours`` emptiest bins. Only exchanges into a
+    Underfull bins are taken by fill, ``neighbours`` at a time: the emptiest first, and
+    the next ones where these are stuck, until all have been tried. Only exchanges into a
     fuller bin are made, which raise the sum of squared fills, so the search ends:
     when no exchange is left, or when no packing could use fewer bins.
     """
@@ -153,19 +169,23 @@ def empty_bins(bins: list[list[int]], lengths: list[int], size: int, neighbours:
     count, moved = len(bins), True
     while moved and count > least:
         moved = False
-        order = sorted((k for k in range(len(bins)) if 0 < fill[k] < size), key=lambda k: fill[k])[:neighbours]
-        for place, source in enumerate(order):
-            for target in order[place + 1 :]:
-                while 0 < fill[source] <= fill[target] < size:
-                    found = _best_exchange(bins[source], bins[target], lengths, size - fill[target])
-                    if not found:
-                        break
-                    given, taken = found
-                    gain = sum(lengths[x] for x in given) - sum(lengths[x] for x in taken)
-                    bins[source] = [x for x in bins[source] if x not in given] + list(taken)
-                    bins[target] = [x for x in bins[target] if x not in taken] + list(given)
-                    fill[source], fill[target], moved = fill[source] - gain, fill[target] + gain, True
-            count -= not bins[source]
+        order = sorted((k for k in range(len(bins)) if 0 < fill[k] < size), key=lambda k: fill[k])
+        for first in range(0, len(order), neighbours):
+            near = order[first : first + neighbours]
+            for place, source in enumerate(near):
+                for target in near[place + 1 :]:
+                    while 0 < fill[source] <= fill[target] < size:
+                        found = _best_exchange(bins[source], bins[target], lengths, size - fill[target])
+                        if not found:
+                            break
+                        given, taken = found
+                        gain = sum(lengths[x] for x in given) - sum(lengths[x] for x in taken)
+                        bins[source] = [x for x in bins[source] if x not in given] + list(taken)
+                        bins[target] = [x for x in bins[target] if x not in taken] + list(given)
+                        fill[source], fill[target], moved = fill[source] - gain, fill[target] + gain, True
+                count -= not bins[source]
+            if moved:
+                break
     return [found for found in bins if found]
 
 

@@ -34,7 +34,7 @@ class _WordBuckets(dict):
     """Feature of each word seen so far; it starts anew when it grows large."""
 
     def __missing__(self, word: bytes) -> int:
-        if len(self) > 500_000:
+        if len(self) > 100_000:
             self.clear()
         self[word] = bucket = _SHAPES + zlib.crc32(word) % (FEATURES - _SHAPES)
         return bucket

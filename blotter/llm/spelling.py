@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 MIN_LENGTH, MIN_COUNT, MIN_RATIO = 6, 5, 5
 # Words of one beginning or ending that one task takes; more are split into parts that meet in pairs.
 PART_WORDS = 50_000
-_HELD_WORDS = 500_000
+_HELD_WORDS = 200_000
 
 # Letters of Latin-1, which have no upper-case ASCII ones once these are lowered.
 _RUN = re.compile("[a-zÀ-ÿ]+")

@@ -46,7 +46,7 @@ class _WordCodes(dict):
     """Code of each word seen so far: its placeholder or hash, and whether it is capitalised or ends a sentence."""
 
     def __missing__(self, word: str) -> int:
-        if len(self) > 300_000:
+        if len(self) > 100_000:
             self.clear()
         plain = _EDGES.sub("", word)
         lower = plain.lower()
@@ -74,7 +74,7 @@ class _ExactCodes(dict):
     """Hash of each word seen so far, without case and the marks around it; 0 if nothing else is left."""
 
     def __missing__(self, word: str) -> int:
-        if len(self) > 300_000:
+        if len(self) > 100_000:
             self.clear()
         data = _EDGES.sub("", word).lower().encode("utf-8", "surrogatepass")
         self[word] = code = (zlib.crc32(data) << 32 | zlib.crc32(data[::-1], 77)) if data else 0

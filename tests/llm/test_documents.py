@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 import xxhash
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from blotter.llm import fingerprints, language, lines, packing, quality, repeats, templates, toxicity
 from blotter.session import table_path
@@ -190,11 +191,16 @@ def tokenizer():
 def test_units_give_the_ids_of_whole_texts(tokenizer):
     rng = random.Random(5)
     texts = ["".join(rng.choices(" \n\tab'1.é　  ", k=rng.randrange(14))) for _ in range(3000)]
-    for text in [*texts, "it's  'll", "<|endoftext|> x", "a \n\n  b "]:
-        whole = tokenizer.tokenizer.encode(text, add_special_tokens=False).ids
+    unaltered = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    for text in [*texts, "it's  'll", "<|endoftext|> x", "x<|endoftext|>", "a \n\n  b "]:
+        whole = unaltered.encode(text, add_special_tokens=False).ids
         assert np.frombuffer(tokenizer.ids(text), "<u4").tolist() == whole
 
 
+def test_local_search_goes_on_where_the_emptiest_bins_are_stuck():
+    assert len(packing.empty_bins([[0], [1], [2, 3], [4]], [6, 6, 4, 3, 7], 10, neighbours=2)) == 3
+
+
 def test_local_search_empties_bins():
     lengths = [6, 5, 5, 4, 4, 3, 3]
     bins = packing.empty_bins([[0, 5], [1, 3], [2, 4], [6]], lengths, 10)
