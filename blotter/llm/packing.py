@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import json
 import os
+import struct
 import zlib
 from collections.abc import Iterator
 from functools import cache
@@ -50,18 +51,31 @@ def _byte_characters() -> dict[int, int]:
 
 
 class _PieceIds(dict):
-    """Token ids, as little-endian 32-bit bytes, of each piece seen so far; it starts anew when it grows large."""
+    """Token ids, as little-endian 32-bit bytes, of each piece seen lately.
+
+    When it grows large, pieces that weren't needed since the last time are forgotten.
+    """
 
     def __init__(self, model):
         self.model, self.characters = model, _byte_characters()
+        self.earlier: dict[str, bytes] = {}
 
     def __missing__(self, piece: str) -> bytes:
-        found = self.model.tokenize(piece.encode().decode("latin-1").translate(self.characters))
-        if len(self) >= _REMEMBERED:
+        ids = self.earlier.get(piece)
+        if ids is None:
+            # Of visible ASCII text only the spaces have other characters.
+            plain = piece.isascii() and piece.isprintable()
+            letters = piece.replace(" ", self._space) if plain else piece.encode().decode("latin-1").translate(self.characters)
+            found = [x.id for x in self.model.tokenize(letters)]
+            ids = struct.pack(f"<{len(found)}I", *found)
+        if len(self) >= _REMEMBERED // 2:
+            self.earlier = dict(self)
             self.clear()
-        self[piece] = ids = np.array([x.id for x in found], dtype="<u4").tobytes()
+        self[piece] = ids
         return ids
 
+    _space = chr(_byte_characters()[32])
+
 
 class TextTokenizer:
     """A byte-level BPE tokenizer that encodes a piece of text once while it is remembered.
