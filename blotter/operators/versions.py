@@ -7,12 +7,11 @@ The feed resends an incident when it changes: same ``incident_id``, later
 The stored table is partitioned by a function of ``incident_id`` alone, so
 every version of an id lands in the same partition. A merge reads only the
 partitions a batch touches, keeps the latest row per id over the stored and
-new rows, stages the result as a Parquet table in the shared checkpoint
-folder (so the final write no longer reads the files it replaces, and a
-lost executor recomputes from the staged files), and overwrites just those
-partitions. Keeping the
-latest row is idempotent, so merging a batch twice, or replaying it after a
-failure, leaves the table unchanged.
+new rows, stages the result beside the table (so the final write no longer reads
+the files it replaces), and overwrites just those partitions. If a merge breaks
+off while it overwrites, the next one finishes it first, from the staged rows.
+Keeping the latest row is idempotent, so merging a batch twice, or replaying it
+after a failure, leaves the table unchanged.
 
 Two partitioners are provided. :func:`hash_buckets` assumes nothing about
 ids and spreads them evenly, but a batch with many more ids than buckets
@@ -24,16 +23,19 @@ of a large table.
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from blotter.session import checkpoint_root, path_exists
+from blotter.session import path_exists
+from blotter.sources.versions import complete_versions, mark_complete, new_version
 
 BUCKET = "bucket"
 
+# Marks staged rows that were moved into their table.
+PUBLISHED = "_PUBLISHED"
+
 # Number of id buckets in a stored table; each merge rewrites only touched
 # buckets, so more buckets mean smaller rewrites for small batches.
 DEFAULT_BUCKETS = 64
@@ -99,7 +101,7 @@ def merge_batch(spark: SparkSession, path: str, batch: DataFrame, key: str = "in
     ``partitioner`` maps the key column to a partition number (default
     :func:`hash_buckets`); a table must always be merged with the same one.
     """
-    _merge(spark, path, batch, key, partitioner or hash_buckets(), lambda rows: latest_versions(rows, key, order))
+    merge_rows(spark, path, batch, key, partitioner or hash_buckets(), lambda rows: latest_versions(rows, key, order))
 
 
 def merge_history(spark: SparkSession, path: str, batch: DataFrame, key: str = "incident_id",
@@ -109,35 +111,69 @@ def merge_history(spark: SparkSession, path: str, batch: DataFrame, key: str = "
     Batches may come in any order and more than once: a version that arrives
     late takes its place between those already stored.
     """
-    _merge(spark, path, batch, key, partitioner or hash_buckets(), lambda rows: version_history(rows, key, order))
+    merge_rows(spark, path, batch, key, partitioner or hash_buckets(), lambda rows: version_history(rows, key, order))
 
 
-def _merge(spark: SparkSession, path: str, batch: DataFrame, key: str, part: Callable[[Column], Column],
-           reduce: Callable[[DataFrame], DataFrame]) -> None:
-    """Replace the partitions that ``batch`` touches with ``reduce`` of their stored and new rows."""
-    if not path_exists(spark, path):
-        _by_bucket(reduce(batch).withColumn(BUCKET, part(F.col(key)))).write.mode("overwrite").partitionBy(BUCKET).parquet(path)
-        return
-    # Partition numbers touched by one batch are few (bounded by the bucket
-    # count, or by the id span of the batch); collecting them lets the
-    # stored side be read with partition pruning.
-    touched = [r[0] for r in batch.select(part(F.col(key))).distinct().collect()]
-    if not touched:
+def merge_rows(spark: SparkSession, path: str, batch: DataFrame, key: str, part: Callable[[Column], Column],
+           reduce: Callable[[DataFrame], DataFrame], changes: Callable[[DataFrame | None, DataFrame], DataFrame] | None = None) -> None:
+    """Replace the partitions that ``batch`` touches with ``reduce`` of their stored and new rows.
+
+    ``changes`` makes a table from the stored rows of these partitions (none at
+    first) and the batch. It is added to :func:`changes_path` together with the merge:
+    either both take effect or neither.
+    """
+    finish_merges(spark, path)
+    stored = None
+    if path_exists(spark, f"{path}/_SUCCESS"):
+        # Partition numbers touched by one batch are few (bounded by the bucket
+        # count, or by the id span of the batch); collecting them lets the
+        # stored side be read with partition pruning.
+        touched = [r[0] for r in batch.select(part(F.col(key))).distinct().collect()]
+        if not touched:
+            return
+        schema = batch.withColumn(BUCKET, F.lit(0).cast("long")).schema
+        stored = spark.read.schema(schema).parquet(path).where(F.col(BUCKET).isin(touched)).drop(BUCKET)
+    merged = reduce(batch if stored is None else stored.unionByName(batch)).withColumn(BUCKET, part(F.col(key)))
+    if stored is None and changes is None:
+        # Nothing is lost if this breaks off: without its mark of success the table counts as absent.
+        _by_bucket(merged).write.mode("overwrite").partitionBy(BUCKET).parquet(path)
         return
-    schema = batch.withColumn(BUCKET, F.lit(0).cast("long")).schema
-    stored = spark.read.schema(schema).parquet(path).where(F.col(BUCKET).isin(touched)).drop(BUCKET)
-    merged = reduce(stored.unionByName(batch)).withColumn(BUCKET, part(F.col(key)))
-    staging = f"{checkpoint_root(spark)}/blotter-merge/{uuid.uuid4().hex}"
-    merged.write.parquet(staging)
+    staging = new_version(f"{path}-merges")
+    merged.write.parquet(f"{staging}/rows")
+    if changes:
+        changes(stored, batch).write.parquet(f"{staging}/changes")
+    mark_complete(spark, staging)
+    _publish(spark, path, staging)
+    _delete(spark, staging)
+
+
+def changes_path(path: str) -> str:
+    """Where the changes that merges into ``path`` made are kept, a partition for each merge."""
+    return f"{path}-changes"
+
+
+def finish_merges(spark: SparkSession, path: str) -> None:
+    """Publish what a merge into ``path`` staged before it broke off. Merges into one table must not run side by side."""
+    for staging in complete_versions(spark, f"{path}-merges"):
+        if not path_exists(spark, f"{staging}/{PUBLISHED}"):
+            _publish(spark, path, staging)
+            mark_complete(spark, staging, PUBLISHED)
+
+
+def _publish(spark: SparkSession, path: str, staging: str) -> None:
+    """Move staged rows into their table; doing it again changes nothing."""
+    if path_exists(spark, f"{staging}/changes"):
+        name = staging.rstrip("/").rsplit("/", 1)[1]
+        spark.read.parquet(f"{staging}/changes").write.mode("overwrite").parquet(f"{changes_path(path)}/merge={name}")
     (
-        _by_bucket(spark.read.schema(merged.schema).parquet(staging))
+        _by_bucket(spark.read.parquet(f"{staging}/rows"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(BUCKET)
         .parquet(path)
     )
-    # If the overwrite fails, the staged rows may be the only copy and stay for recovery.
-    _delete(spark, staging)
+    # Overwriting single partitions leaves no mark of success on a new table.
+    mark_complete(spark, path, "_SUCCESS")
 
 
 def _by_bucket(rows: DataFrame) -> DataFrame:

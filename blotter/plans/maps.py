@@ -9,11 +9,14 @@ from pyspark.sql import functions as F
 
 from blotter.operators import geo
 from blotter.operators.enrich import ENRICHED_COLUMNS
+from blotter.operators.hotspots import hotspot_places, hotspot_summary, in_hotspots
 from blotter.operators.nearby import incidents_near
 from blotter.operators.sampling import sample_rows
 from blotter.operators.versions import latest_versions
 from blotter.plans.common import default_view_incidents, enriched_incidents
+from blotter.session import output_root
 from blotter.sources import tables
+from blotter.sources.sinks import store_result
 
 # Rows equal in these are copies, so a sample is drawn by them.
 INCIDENT_KEY = ("incident_id", "received_at")
@@ -69,6 +72,17 @@ def nearby_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return incidents_near(tables.entered_points(spark, tables_dir), current, geo.CIRCLE_RADIUS_M)
 
 
+def crime_hotspots(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """Number, mean severity and centre of the incidents of each hotspot.
+
+    The hotspot of each incident in one is stored for the map to draw
+    (``incident_id``, ``hotspot_id``, ``latitude``, ``longitude``, ``severity``).
+    """
+    current = latest_versions(enriched_incidents(spark, tables_dir).select("incident_id", "received_at", "latitude", "longitude", "severity"))
+    members = in_hotspots(current, hotspot_places(current)).select("incident_id", "hotspot_id", "latitude", "longitude", "severity")
+    return hotspot_summary(store_result(members, f"{output_root(spark, tables_dir)}/hotspots", path))
+
+
 def build_map_layers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All layers of the default view's map as one long table.
 

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.operators.enrich import ENRICHED_COLUMNS
+from blotter.operators.running_counts import chart_counts, merge_counts
 from blotter.operators.versions import merge_batch, merge_history, read_store, version_history
 from blotter.plans.common import enriched_incidents
 from blotter.session import checkpoint_root, output_root, path_exists, table_path
@@ -77,6 +78,18 @@ def incident_history(spark: SparkSession, tables_dir: str, path: str | None = No
     )
 
 
+def corrected_dashboard_counts(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """Book the enriched feed in the stored dashboard counts and return them.
+
+    Records that were booked before change nothing, and a corrected incident
+    leaves the cells it was counted in. To start anew after a feed was replaced by
+    another, give another ``path``.
+    """
+    store = path or f"{output_root(spark, tables_dir)}/dashboard_counts-{LAYOUT}"
+    merge_counts(spark, store, enriched_incidents(spark, tables_dir))
+    return chart_counts(spark, store)
+
+
 def stream_enriched_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every feed record, enriched, appended exactly once to a Parquet sink."""
     sink, checkpoint = _locations(spark, tables_dir, "enriched_incidents")

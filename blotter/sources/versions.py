@@ -23,17 +23,22 @@ def new_version(root: str) -> str:
     return f"{root}/{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
-def mark_complete(spark: SparkSession, folder: str) -> None:
+def mark_complete(spark: SparkSession, folder: str, name: str = COMPLETE) -> None:
     """Let readers use what ``folder`` holds."""
-    marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder}/{COMPLETE}")
+    marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder}/{name}")
     marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(marker).close()
 
 
-def newest_version(spark: SparkSession, root: str) -> str | None:
-    """The newest complete folder below ``root``; None if there is none."""
+def complete_versions(spark: SparkSession, root: str) -> list[str]:
+    """The complete folders below ``root``, oldest first."""
     if not path_exists(spark, root):
-        return None
+        return []
     path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root)
     found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(path)
-    folders = sorted((x.getPath().toString() for x in found if x.isDirectory()), reverse=True)
-    return next((x for x in folders if path_exists(spark, f"{x}/{COMPLETE}")), None)
+    folders = sorted(x.getPath().toString() for x in found if x.isDirectory())
+    return [x for x in folders if path_exists(spark, f"{x}/{COMPLETE}")]
+
+
+def newest_version(spark: SparkSession, root: str) -> str | None:
+    """The newest complete folder below ``root``; None if there is none."""
+    return next(reversed(complete_versions(spark, root)), None)
