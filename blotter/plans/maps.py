@@ -11,8 +11,10 @@ from blotter.operators import geo
 from blotter.operators.enrich import ENRICHED_COLUMNS
 from blotter.operators.hotspots import hotspot_places, hotspot_summary, in_hotspots
 from blotter.operators.nearby import incidents_near
+from blotter.operators.known import known_around
+from blotter.operators.repeats import near_repeat_risk
 from blotter.operators.sampling import sample_rows
-from blotter.operators.versions import latest_versions
+from blotter.operators.versions import latest_versions, version_history
 from blotter.plans.common import default_view_incidents, enriched_incidents
 from blotter.session import output_root
 from blotter.sources import tables
@@ -83,6 +85,17 @@ def crime_hotspots(spark: SparkSession, tables_dir: str, path: str | None = None
     return hotspot_summary(store_result(members, f"{output_root(spark, tables_dir)}/hotspots", path))
 
 
+def known_around_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What was on record inside each entered point's circle when it was entered; later corrections don't count."""
+    versions = version_history(enriched_incidents(spark, tables_dir)).withColumnRenamed("received_at", "valid_from")
+    return known_around(tables.entered_points(spark, tables_dir), versions, geo.CIRCLE_RADIUS_M)
+
+
+def repeat_risk_per_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether incidents of a category are followed by others nearby within two weeks more often than by chance."""
+    return near_repeat_risk(latest_versions(enriched_incidents(spark, tables_dir)))
+
+
 def build_map_layers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All layers of the default view's map as one long table.
 
