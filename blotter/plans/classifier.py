@@ -16,7 +16,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blotter.operators import classify as clf
+from blotter.operators import closest
 from blotter.operators.sampling import category_examples, readable_examples
+from blotter.operators.versions import latest_versions
 from blotter.plans.common import enriched_incidents
 from blotter.session import output_root
 from blotter.sources import tables
@@ -222,3 +224,9 @@ def similar_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
         "predicted_category",
         F.when(F.col("predicted_category").isNotNull(), F.coalesce("examples", none)).alias("examples"),
     )
+
+
+def closest_descriptions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five recorded descriptions that read most like each typed one, whatever their category."""
+    incidents = latest_versions(enriched_incidents(spark, tables_dir).select("incident_id", "received_at", "description"))
+    return closest.closest_descriptions(tables.prediction_requests(spark, tables_dir), incidents)

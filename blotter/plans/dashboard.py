@@ -11,11 +11,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from blotter.functions.display import thousands, two_decimals
 from blotter.operators import aggregates as agg
-from blotter.operators import filters
+from blotter.operators import breaks, filters
+from blotter.operators import totals as daily_totals
 from blotter.operators.enrich import ENRICHED_COLUMNS
+from blotter.operators.versions import latest_versions
 from blotter.operators.views import charts_per_view, metrics_per_view
 from blotter.plans.common import default_view_incidents, default_view_totals, enriched_incidents
 from blotter.session import output_root
@@ -219,3 +222,30 @@ def district_severity_change(spark: SparkSession, tables_dir: str) -> DataFrame:
 def arrest_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Arrest share of incidents per year and category, whole table."""
     return agg.arrest_rates(enriched_incidents(spark, tables_dir))
+
+
+def trend_breaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stretches of steady level in the monthly incidents of each district and category, over the archive and the feed.
+
+    Names count without surrounding spaces and in upper case.
+    """
+    current = latest_versions(enriched_incidents(spark, tables_dir).select("incident_id", "received_at", "year_month", "district", "category"))
+    columns = ["year_month", "district", "category"]
+    counts = current.groupBy(*columns).agg(F.count(F.lit(1)).alias("incidents")).union(tables.archived_totals(spark, tables_dir).select(*columns, "incidents"))
+    kinds = F.array(*[F.struct(F.lit(k).alias("kind"), F.upper(F.trim(F.col(k))).alias("value")) for k in ("district", "category")])
+    series = counts.select("year_month", "incidents", F.explode(kinds).alias("series")).select("series.*", "year_month", "incidents")
+    return breaks.trend_breaks(series)
+
+
+def incident_totals(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """Records, incidents and addresses per month, district and category with all subtotals.
+
+    Reads only records that arrived since the last day that is stored. To start anew
+    after a feed was replaced by another, give another ``path``.
+    """
+    root = path or f"{output_root(spark, tables_dir)}/incident_totals"
+    incidents = enriched_incidents(spark, tables_dir)
+    known = daily_totals.last_day(spark, root)
+    new = incidents.where(F.col("received_at") >= F.lit(known).cast("timestamp_ntz")) if known else incidents
+    daily_totals.add_days(spark, root, new)
+    return daily_totals.totals(spark, root)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from blotter.operators import reports as rep
 from blotter.operators.classify import classify
-from blotter.operators.links import link_reports, unlinked_reports
+from blotter.operators.links import link_reports, link_scanned_reports, unlinked_reports
 from blotter.operators.versions import latest_versions
 from blotter.plans.classifier import incident_classifier
 from blotter.plans.common import enriched_incidents
@@ -103,6 +103,14 @@ def report_incident_links(spark: SparkSession, tables_dir: str) -> DataFrame:
     return linked.select("file_id", "path", "report_number", "ts", "address", "incident_id", "matches")
 
 
+def scanned_report_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each scanned ``.pdf`` report with the current incident it most likely describes."""
+    files = rep.keep_pdf_paths(tables.scanned_reports(spark, tables_dir))
+    fields = rep.extract_fields(rep.decode_text_pages(files, ["file_id"]), ["file_id"])
+    linked = link_scanned_reports(fields.select("file_id", "report_number", "ts", "address"), latest_versions(enriched_incidents(spark, tables_dir)))
+    return linked.select("file_id", "report_number", "address", "incident_id", "edits", "minutes_apart")
+
+
 COMBINED_COLUMNS = ["source", "source_id", "ts", "category", "severity", "description", "district", "address",
                     "latitude", "longitude"]
 

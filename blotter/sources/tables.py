@@ -83,3 +83,13 @@ def report_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 def filed_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Report documents written about incidents, numbered by file."""
     return read_table(spark, tables_dir, "filed_reports", ["file_id", "path", "content"])
+
+
+def scanned_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Paper reports read by machine, numbered by file; addresses and times are rough."""
+    return read_table(spark, tables_dir, "scanned_reports", ["file_id", "path", "content"])
+
+
+def archived_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly numbers of incidents from before the feed began; several rows of a cell add up."""
+    return read_table(spark, tables_dir, "archived_totals", ["year_month", "district", "category", "incidents"])
