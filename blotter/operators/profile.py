@@ -18,7 +18,9 @@ CATEGORICAL_COLUMNS = ["category", "description", "day_of_week", "district", "re
 
 QUARTILES = [0.25, 0.5, 0.75]
 
-# Ranges that a column's distinct values are cut into to find exact quartiles.
+# Distinct values of a column that one task puts in order.
+ORDERED_VALUES = 200_000
+# Ranges that more values are cut into to find exact quartiles.
 RANGES = 256
 
 
@@ -70,15 +72,24 @@ def describe_numeric(df: DataFrame, columns: list[str] = NUMERIC_COLUMNS) -> Dat
     Over non-null values; ``std`` is null below two values and everything but
     ``count`` is null for an all-null column.
     """
+    # All figures follow from the number of rows of each value, so the table is read once.
     values = _unfold(df, columns, "double").where(F.col("value").isNotNull())
-    stats = values.groupBy("column").agg(
-        F.count("value").alias("count"),
-        F.avg("value").alias("mean"),
-        F.stddev_samp("value").alias("std"),
-        F.min("value").alias("min"),
-        F.max("value").alias("max"),
+    counts = values.groupBy("column", "value").agg(F.count(F.lit(1)).alias("n")).checkpoint()
+    totals = counts.groupBy("column").agg(
+        F.sum("n").alias("count"), (F.sum(F.col("n") * F.col("value")) / F.sum("n")).alias("mean"), F.min("value").alias("min"), F.max("value").alias("max")
+    )
+    # One row per profiled column.
+    apart = F.col("value") - F.col("mean")
+    stats = counts.join(F.broadcast(totals), "column").groupBy("column", "count", "mean", "min", "max").agg(
+        F.sqrt(F.sum(F.col("n") * apart * apart) / F.nullif(F.col("count") - 1, F.lit(0))).alias("std")
     )
-    quartiles = _exact_quartiles(values.groupBy("column", "value").agg(F.count(F.lit(1)).alias("n")))
+    # A task puts the values of a column in order; those of columns with very many are cut into ranges first.
+    several = [r["column"] for r in counts.groupBy("column").count().where(F.col("count") > ORDERED_VALUES).collect()]
+    places = F.transform(F.array(*[F.lit(q) for q in QUARTILES]), lambda q: q * (F.col("count") - 1))
+    whole = counts.where(~F.col("column").isin(several)).join(F.broadcast(totals.select("column", places.alias("places"))), "column")
+    quartiles = _quartiles_in_ranges(whole.select("*", F.lit(0).alias("range"), F.lit(0).cast("long").alias("before")))
+    if several:
+        quartiles = quartiles.unionByName(_exact_quartiles(counts.where(F.col("column").isin(several))))
     out = stats.join(quartiles, "column").select(
         "column",
         "count",
@@ -110,7 +121,11 @@ def _exact_quartiles(counts: DataFrame) -> DataFrame:
     )
     holds = F.exists("places", lambda x: (F.ceil(x) >= F.col("before")) & (F.floor(x) < F.col("before") + F.col("rows")))
     # At most two ranges per quartile.
-    chosen = ranged.join(F.broadcast(sizes.where(holds)), ["column", "range"])
+    return _quartiles_in_ranges(ranged.join(F.broadcast(sizes.where(holds)), ["column", "range"]))
+
+
+def _quartiles_in_ranges(chosen: DataFrame) -> DataFrame:
+    """``(column, q)`` from the values in ranges that hold the ``places`` of quartiles, with the rows ``before`` each range."""
     upto = F.col("before") + F.sum("n").over(Window.partitionBy("column", "range").orderBy("value"))
 
     def value_at(place):

@@ -107,7 +107,9 @@ def scanned_report_links(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each scanned ``.pdf`` report with the current incident it most likely describes."""
     files = rep.keep_pdf_paths(tables.scanned_reports(spark, tables_dir))
     fields = rep.extract_fields(rep.decode_text_pages(files, ["file_id"]), ["file_id"])
-    linked = link_scanned_reports(fields.select("file_id", "report_number", "ts", "address"), latest_versions(enriched_incidents(spark, tables_dir)))
+    # Written down, since linking reads the reports twice and each field takes several regular expressions.
+    found = fields.select("file_id", "report_number", "ts", "address").checkpoint()
+    linked = link_scanned_reports(found, latest_versions(enriched_incidents(spark, tables_dir)))
     return linked.select("file_id", "report_number", "address", "incident_id", "edits", "minutes_apart")
 
 

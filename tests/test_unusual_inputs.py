@@ -63,3 +63,12 @@ def test_only_complete_models_are_read(spark, tmp_path):
     with pytest.raises(Exception):
         newest_model(spark, root)
     assert classify.fit_classifier(rows.limit(0)) is None
+
+
+def test_quartiles_of_many_values_are_exact(spark, monkeypatch):
+    rows = spark.range(5000).selectExpr("CAST(id * id % 4999 AS DOUBLE) / 7 AS many", "CAST(id % 3 AS DOUBLE) AS few")
+    whole = profile.describe_numeric(rows, ["many", "few"]).collect()
+    monkeypatch.setattr(profile, "ORDERED_VALUES", 100)
+    assert profile.describe_numeric(rows, ["many", "few"]).collect() == whole
+    values = sorted(k * k % 4999 / 7 for k in range(5000))
+    assert whole[0]["q25"] == pytest.approx(0.25 * values[1249] + 0.75 * values[1250] if values[1249] != values[1250] else values[1250])
