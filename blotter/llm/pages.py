@@ -10,6 +10,7 @@ whole lines only, so a common name or link inside a sentence stays too.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -22,7 +23,7 @@ from blotter.llm.sizes import join_checked
 from blotter.session import table_path
 
 # A subtree belongs to the template when more than this share of a host's pages hold it ...
-MAX_SHARE = 0.1
+MAX_SHARE = 0.5
 # ... and at least so many.
 MIN_PAGES = 5
 
@@ -83,10 +84,15 @@ class _Tree(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.root = Element("html", {})
         self.open = [self.root]
+        # Open elements by tag, so that a stray end tag is told without a search.
+        self.counts = Counter()
 
     def _end(self, tags: set[str], scopes: frozenset[str] = frozenset()) -> None:
+        if not any(self.counts[x] for x in tags):
+            return
         for k in range(len(self.open) - 1, 0, -1):
             if self.open[k].tag in tags:
+                self.counts.subtract(x.tag for x in self.open[k:])
                 del self.open[k:]
                 return
             if self.open[k].tag in scopes:
@@ -101,6 +107,7 @@ class _Tree(HTMLParser):
         self.open[-1].parts.append(element)
         if tag not in VOID:
             self.open.append(element)
+            self.counts[tag] += 1
 
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)
@@ -108,6 +115,10 @@ class _Tree(HTMLParser):
     def handle_endtag(self, tag):
         self._end({tag})
 
+    def parse_marked_section(self, i, report=1):
+        # Browsers take a section such as <![if ...]> for a comment, whatever it says.
+        return self.parse_bogus_comment(i, report)
+
     def handle_data(self, data):
         self.open[-1].parts.append(data)
 

@@ -40,6 +40,7 @@ _SYMBOLS = "".join(map(re.escape, LOOKALIKES))
 _DISGUISED = re.compile(rf"(?=.*[^\W\d_])(?:.*[^\W\d_][{_SYMBOLS}]|.*[{_SYMBOLS}][^\W\d_]|.*([^\W\d_])\1\1)", re.S)
 _SPELLED = re.compile(r"(?<!\w)[^\W_](?:[ .*_-][\w@$!|+]){2,}(?!\w)")
 _EDGES = re.compile(r"^[^\w@$|+€£¡(]+|[^\w@$|+]+$")
+_LONG_RUN = re.compile(r"(.)\1{3,}", re.S)
 _LETTERS = 1 << LETTER_BITS
 
 
@@ -106,7 +107,8 @@ def decode(token: str, model: np.ndarray) -> str:
 
 def restore(token: str, model: np.ndarray) -> str:
     """``token`` in lower case without marks around it, decoded if it looks disguised."""
-    bare = _EDGES.sub("", token)
+    # More than three of a letter say no more than three do.
+    bare = _LONG_RUN.sub(r"\1\1\1", _EDGES.sub("", token))
     if len(bare) <= 40 and _DISGUISED.match(bare):
         return decode(bare, model)
     return bare.lower()

@@ -296,7 +296,7 @@ def test_quality_of_odd_rows(spark):
 def test_disguised_words_are_restored(spark):
     # The insults are made up for the test.
     model = toxicity.letter_model(docs_of(spark, ["the idiot and the moron are worthless trash", None, ""] * 5))
-    assert [toxicity.restore(x, model) for x in ("1d10t", "IDIOOOOT!", "m0r0n,", "tr@$h", "the", "42", "")] == ["idiot", "idiot", "moron", "trash", "the", "42", ""]
+    assert [toxicity.restore(x, model) for x in ("1d10t", "IDIOOOOT!", f"idi{'o' * 60}t", "m0r0n,", "tr@$h", "the", "42", "")] == ["idiot", "idiot", "idiot", "moron", "trash", "the", "42", ""]
     assert toxicity.word_features("idiot") <= toxicity.TextFeatures(model).of("you i d i o t !")
 
 

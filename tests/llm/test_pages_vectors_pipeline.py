@@ -1,6 +1,7 @@
 """Page extraction, near-duplicate vectors, components and the whole pipeline."""
 
 import random
+import time
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -41,11 +42,11 @@ def test_site_template_goes_and_prose_stays(spark):
 
 def test_template_has_any_tag_and_whole_lines(spark):
     notice = "<p>Write to us.</p><ul><li>Our shop</li><li>Our app</li></ul>"
-    quoted = "<blockquote>Quoted by few.</blockquote>"
-    rows = [(f"https://a.example/{k}", f"<article><p>Day {k} in <b>Rome</b></p>{quoted * (k < 2)}{notice}</article>") for k in range(30)]
+    quoted = "<blockquote>Quoted by some.</blockquote>"
+    rows = [(f"https://a.example/{k}", f"<article><p>Day {k} in <b>Rome</b></p>{quoted * (k < 10)}{notice}</article>") for k in range(30)]
     rows += [(f"https://a.example/copy{k}", "<article><p>One page</p><p>held often</p></article>") for k in range(30)]
     found = {x.url: x.main_text for x in pages.extract_main_text(spark.createDataFrame(rows, "url string, html string")).collect()}
-    assert found["https://a.example/1"] == "Day 1 in Rome\nQuoted by few."
+    assert found["https://a.example/1"] == "Day 1 in Rome\nQuoted by some."
     assert found["https://a.example/9"] == "Day 9 in Rome"
     assert found["https://a.example/copy9"] == "One page\nheld often"
 
@@ -57,6 +58,14 @@ def test_all_articles_of_a_page_are_main_text():
     assert pages.extract(f"<main><p>Lead</p>{parts}{comments}</main>", set()) == "Lead\nPart one, the longest\nPart two"
 
 
+def test_malformed_markup_is_read():
+    assert pages.extract("<p>one<![foo[x]]>two</p><![CDATA[ three ]]><p>four<![if !IE]>", set()) == "onetwo\nfour"
+    unclosed = "<b>" * 30_000 + "</i>" * 30_000 + "<div>text</div>" * 3
+    start = time.process_time()
+    assert pages.extract(f"<article>{unclosed}</article>", set()) == "text\ntext\ntext"
+    assert time.process_time() - start < 5
+
+
 def test_vector_links_equal_all_comparisons(spark):
     rng = np.random.default_rng(2)
     rows = []
