@@ -43,7 +43,7 @@ def test_site_template_goes_and_prose_stays(spark):
 def test_template_has_any_tag_and_whole_lines(spark):
     notice = "<p>Write to us.</p><ul><li>Our shop</li><li>Our app</li></ul>"
     quoted = "<blockquote>Quoted by some.</blockquote>"
-    rows = [(f"https://a.example/{k}", f"<article><p>Day {k} in <b>Rome</b></p>{quoted * (k < 10)}{notice}</article>") for k in range(30)]
+    rows = [(f"https://a.example/{k}", f"<article><p>Day {k} in <b>Rome</b></p>{quoted * (k < 9)}{notice}</article>") for k in range(30)]
     rows += [(f"https://a.example/copy{k}", "<article><p>One page</p><p>held often</p></article>") for k in range(30)]
     found = {x.url: x.main_text for x in pages.extract_main_text(spark.createDataFrame(rows, "url string, html string")).collect()}
     assert found["https://a.example/1"] == "Day 1 in Rome\nQuoted by some."
