@@ -12,6 +12,11 @@ def strip_ws(col: Column | str) -> Column:
     return F.regexp_replace(c, r"(?U)^\s+|\s+$", "")
 
 
+def plain_address(col: Column | str) -> Column:
+    """An address in upper case with single spaces, so that differently typed ones compare equal."""
+    return F.upper(F.regexp_replace(strip_ws(col), r"(?U)\s+", " "))
+
+
 def empty_to_null(col: Column) -> Column:
     """Null for the empty string, else the value."""
     return F.when(col == F.lit(""), F.lit(None).cast("string")).otherwise(col)

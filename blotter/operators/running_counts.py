@@ -18,18 +18,23 @@ _CELL = ["year", "district", "category", "severity", "hour", "day_of_week", "yea
 COUNT_COLUMNS = ["chart", "year", "district", "category", "item", "severity", "incidents"]
 
 
-def _changes(stored: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """Counts to add to each chart cell, negative ones included, when ``batch`` joins the ``stored`` incidents."""
-    new = latest_versions(batch).select("incident_id", "received_at", F.struct(*_CELL).alias("new"))
+def cell_changes(stored: DataFrame | None, batch: DataFrame, cell: list[str]) -> DataFrame:
+    """Incidents ``n`` to add to each ``cell``, or to take out, when ``batch`` joins the ``stored`` incidents."""
+    new = latest_versions(batch).select("incident_id", "received_at", F.struct(*cell).alias("new"))
     if stored is None:
         booked = new.select(F.struct(F.lit(1).alias("n"), "new.*").alias("entry"))
     else:
-        old = stored.select("incident_id", F.col("received_at").alias("known"), F.struct(*_CELL).alias("old"))
+        old = stored.select("incident_id", F.col("received_at").alias("known"), F.struct(*cell).alias("old"))
         later = new.join(old, "incident_id", "left").where("known IS NULL OR received_at > known")
         entered = F.struct(F.lit(1).alias("n"), "new.*")
         withdrawn = F.when(F.col("known").isNotNull(), F.struct(F.lit(-1).alias("n"), "old.*"))
         booked = later.select(F.explode(F.array_compact(F.array(entered, withdrawn))).alias("entry"))
-    cells = booked.select("entry.*").groupBy(*_CELL).agg(F.sum("n").alias("n")).where("n <> 0")
+    return booked.select("entry.*").groupBy(*cell).agg(F.sum("n").alias("n")).where("n <> 0")
+
+
+def _changes(stored: DataFrame | None, batch: DataFrame) -> DataFrame:
+    """Counts to add to each chart cell, negative ones included, when ``batch`` joins the ``stored`` incidents."""
+    cells = cell_changes(stored, batch, _CELL)
     weekday = F.when(F.col("day_of_week").isin(WEEKDAYS), F.col("day_of_week"))
     items = {"hour": F.col("hour").cast("string"), "weekday": weekday, "month": F.col("year_month"), "all": F.lit("")}
     charts = F.explode(F.array(*[F.struct(F.lit(k).alias("chart"), c.alias("item")) for k, c in items.items()]))

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from blotter.operators.enrich import ENRICHED_COLUMNS
 from blotter.operators.running_counts import chart_counts, merge_counts
+from blotter.operators.series import merge_series, stored_series
 from blotter.operators.versions import merge_batch, merge_history, read_store, version_history
 from blotter.plans.common import enriched_incidents
 from blotter.session import checkpoint_root, output_root, path_exists, table_path
@@ -90,6 +91,17 @@ def corrected_dashboard_counts(spark: SparkSession, tables_dir: str, path: str |
     return chart_counts(spark, store)
 
 
+def incident_series(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """Bring the stored series up to date with the enriched feed and return them.
+
+    A series is a run of incidents at one address, each within a week of the one
+    before. It ends once the address has been quiet for longer.
+    """
+    store = path or f"{output_root(spark, tables_dir)}/incident_series-{LAYOUT}"
+    merge_series(spark, store, enriched_incidents(spark, tables_dir))
+    return stored_series(spark, store)
+
+
 def stream_enriched_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every feed record, enriched, appended exactly once to a Parquet sink."""
     sink, checkpoint = _locations(spark, tables_dir, "enriched_incidents")
