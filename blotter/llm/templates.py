@@ -3,8 +3,8 @@
 Texts become templates: a number, a name or a unit turns into a placeholder of its
 type, and other words into their lower-case letters. A document holds a question
 when they share a long enough run of template words and equal values in the question
-are equal in the document. Questions too short for that, or made mostly of values,
-are found word for word.
+are equal in the document. Questions too short for that are found by their whole
+template if they hold a number and enough plain words, and word for word in any case.
 """
 
 from __future__ import annotations
@@ -24,6 +24,8 @@ from blotter.session import table_path
 WINDOW = 8
 # Words in a row that a document must share with a question, or the whole question if it is shorter.
 MIN_RUN = 13
+# Plain words that a short question needs to be found by its whole template; they must also be half of it.
+MIN_PLAIN = 3
 # Question words searched for in one pass over a text; more are split into several passes.
 PASS_WORDS = 1_000_000
 
@@ -90,17 +92,18 @@ def exact_codes(words: list[str]) -> np.ndarray:
     return codes[codes != 0]
 
 
-def template(text: str) -> tuple[np.ndarray, np.ndarray, list[str]]:
+def template(text: str, starts: bool = True) -> tuple[np.ndarray, np.ndarray, list[str]]:
     """Template codes of ``text``, the position of each in the list of its words, and that list.
 
     A capitalised word is a name. So is the first word of a sentence in any case, as it
-    can't be told from one. Tokens without letters or digits are left out.
+    can't be told from one; without ``starts`` it is a plain word. Tokens without letters
+    or digits are left out.
     """
     words = text.split()
     codes = np.fromiter(map(_CODES.__getitem__, words), dtype=np.uint64, count=len(words))
-    starts = np.ones(len(codes), dtype=bool)
-    starts[1:] = codes[:-1] & _STOP != 0
-    named = (codes & _TITLE != 0) | starts & (codes & _CODE > NAME)
+    first = np.ones(len(codes), dtype=bool)
+    first[1:] = codes[:-1] & _STOP != 0
+    named = np.where(first, starts & (codes & _CODE > NAME), codes & _TITLE != 0)
     codes = np.where(named, np.uint64(NAME), codes & _CODE)
     at = np.flatnonzero(codes)
     return codes[at], at, words
@@ -122,6 +125,30 @@ def _consistent(theirs: list[str], ours: list[str]) -> bool:
     return len({a for a, _ in pairs}) == len(pairs)
 
 
+class _WholeQuestions:
+    """Questions that a text must hold from the first to the last word, looked up by their first words."""
+
+    def __init__(self) -> None:
+        self.known: dict[int, dict[int, list[tuple[int, np.ndarray, list[str]]]]] = defaultdict(lambda: defaultdict(list))
+
+    def add(self, key: int, codes: np.ndarray, values: list[str]) -> None:
+        """Add a question by its codes; ``values`` are its numbers, names and units."""
+        size = min(len(codes), WINDOW)
+        self.known[size][int(window_hashes(codes[:size], size)[0])].append((key, codes, values))
+
+    def within(self, codes: np.ndarray, words: list[str]) -> set[int]:
+        """Ids of the questions among ``codes``, which stand for ``words``."""
+        found = set()
+        for size, questions in self.known.items():
+            hashes = window_hashes(codes, size)
+            for place in np.flatnonzero(np.isin(hashes, np.fromiter(questions, dtype=np.uint64, count=len(questions)))):
+                for key, question, values in questions[int(hashes[place])]:
+                    if key not in found and np.array_equal(codes[place : place + len(question)], question):
+                        if not values or _consistent(values, [words[place + k] for k in np.flatnonzero(question <= NAME)]):
+                            found.add(key)
+        return found
+
+
 class _Questions:
     """Templates of some questions and the sorted hashes of their windows.
 
@@ -144,13 +171,17 @@ class _Questions:
         self.known[self.hashes >> np.uint64(44)] = True
         # The first word's code depends on what stands before it, so a window that starts there isn't enough.
         covered = {item for _, item, at in entries if at and len(self.texts[item][0]) > MIN_RUN}
-        # Whole questions by the number of their first words looked up and the hash of these.
-        self.exact: dict[int, dict[int, list[tuple[int, np.ndarray]]]] = defaultdict(lambda: defaultdict(list))
-        for item, (_, _, words) in enumerate(self.texts):
-            if item not in covered and len(codes := exact_codes(words)):
-                size = min(len(codes), WINDOW)
-                self.exact[size][int(window_hashes(codes[:size], size)[0])].append((self.ids[item], codes))
-        self.firsts = {size: np.array(sorted(found), dtype=np.uint64) for size, found in self.exact.items()}
+        self.exact, self.short = _WholeQuestions(), _WholeQuestions()
+        for item, (key, text) in enumerate(rows):
+            if item in covered:
+                continue
+            if len(codes := exact_codes(text.split())):
+                self.exact.add(key, codes, [])
+            codes, at, words = template(text, starts=False)
+            values = np.flatnonzero(codes <= NAME)
+            # With another name alone, a short question asks for something else.
+            if (codes == NUMBER).any() and len(codes) - len(values) >= max(MIN_PLAIN, len(values)):
+                self.short.add(key, codes, [words[at[x]] for x in values])
 
     def within(self, text: str) -> list[int]:
         """Ids of the questions that ``text`` holds, in order."""
@@ -162,17 +193,12 @@ class _Questions:
             for item, start in self.places[low:high]:
                 runs[int(item), int(place - start)].append(int(start))
         found = {self.ids[item] for (item, shift), starts in runs.items() if self._holds(item, shift, starts, codes, at, words)}
-        return sorted(found | self._word_for_word(words) if self.firsts else found)
-
-    def _word_for_word(self, words: list[str]) -> set[int]:
-        codes, found = exact_codes(words), set()
-        for size, firsts in self.firsts.items():
-            hashes = window_hashes(codes, size)
-            for place in np.flatnonzero(np.isin(hashes, firsts)):
-                for key, question in self.exact[size][int(hashes[place])]:
-                    if key not in found and np.array_equal(codes[place : place + len(question)], question):
-                        found.add(key)
-        return found
+        if self.exact.known:
+            found |= self.exact.within(exact_codes(words), [])
+        if self.short.known:
+            codes, at, words = template(text, starts=False)
+            found |= self.short.within(codes, [words[x] for x in at])
+        return sorted(found)
 
     def _holds(self, item: int, shift: int, starts: list[int], codes: np.ndarray, at: np.ndarray, words: list[str]) -> bool:
         theirs, their_at, their_words = self.texts[item]
@@ -204,7 +230,8 @@ def benchmark_items(text: Column, benchmark: DataFrame, key: str = "item_id", qu
     """Ids of the questions of ``benchmark`` that each text holds, as a sorted array.
 
     Null ids and questions are left out. Null texts hold nothing. A question of few
-    words is held by every text with these words in a row, however common they are. The questions
+    words is held by every text with these words in a row, however common they are, also
+    with other numbers if enough plain words are among them. The questions
     are sent to the executors in blocks of about ``pass_words`` words, each of
     which is looked up in every text.
     """

@@ -171,6 +171,15 @@ def test_short_questions_and_those_of_values_are_found():
     assert questions.within("What is the capital of Spain? Add 12 and 7, 30, 41, 5, 66, 8, 90, 13 and 3 km") == []
 
 
+def test_short_questions_are_found_with_other_numbers():
+    questions = templates._Questions([(1, "What is 12 plus 7?"), (2, "Is 7 odd?"), (3, "How many legs do 4 cats and 4 dogs have?")])
+    assert questions.within("Please answer: what is 30 plus 41? Thanks.") == [1]
+    assert questions.within("What is 30 times 41? What is 30 plus x? Is 9 odd?") == []
+    assert questions.within("How many legs do 6 cats and 6 dogs have?") == [3]
+    assert questions.within("How many legs do 6 cats and 5 dogs have?") == []
+    assert questions.within("Is 7 odd? What is 12 plus") == [2]
+
+
 def test_planted_questions_are_found(spark, data_root):
     folder = f"{data_root}/sf0.01"
     docs, items = (spark.read.parquet(table_path(folder, x)) for x in ("documents", "benchmark"))
@@ -300,6 +309,21 @@ def test_disguised_words_are_restored(spark):
     assert toxicity.word_features("idiot") <= toxicity.TextFeatures(model).of("you i d i o t !")
 
 
+def test_words_with_spaces_inside_are_restored(spark):
+    # The insults are made up for the test.
+    texts = ["you are the idiot and a moron of it, to be as worthless as trash", "it is to be, and the idiot has a moron", "you are a man"]
+    model = toxicity.letter_model(docs_of(spark, texts * 20))
+    cases = {
+        "a i d i o t": "a idiot", "id iot": "idiot", "i d i o t m o r o n": "idiot moron", "i.d.i.o.t": "idiot", "1 d\n1  0 t": "idiot",
+        "to the": "to the", "it is": "it is", "i" + "d" * 50_000 + "iot": "idiot",
+    }
+    assert {x: toxicity.restore(x, model) for x in cases} == cases
+    for text in ("you are a i d i o t", "so an id iot wrote", "m o r o n i d i o t"):
+        assert toxicity.word_features("idiot") <= toxicity.TextFeatures(model).of(text)
+    long = "i d i o t " * 20_000
+    assert toxicity.word_features("idiot") <= toxicity.TextFeatures(model).of(long)
+
+
 def test_toxicity_of_held_out_documents(spark, data_root):
     folder = f"{data_root}/sf0.1"
     found = toxicity.document_toxicity(spark, folder).join(spark.read.parquet(table_path(folder, "labels")), "doc_id").filter("held_out")
