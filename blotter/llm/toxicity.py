@@ -46,6 +46,7 @@ _SYMBOLS = "".join(map(re.escape, LOOKALIKES))
 _DISGUISED = re.compile(rf"(?=.*[^\W\d_])(?:\S+\s|.*[^\W\d_][{_SYMBOLS}]|.*[{_SYMBOLS}][^\W\d_]|.*([^\W\d_])\1\1|\w(?:[.*_-]\w){{2,}}$)", re.S)
 # Tokens of up to three characters in a row: the pieces of a word with spaces in it are among them.
 _SHORT = re.compile(r"(?<!\S)\S{1,3}(?:\s+\S{1,3})+(?!\S)")
+_REPEATED = re.compile(r"(.)\1\1")
 _RUN = re.compile(r"(.)\1*", re.S)
 _EDGES = re.compile(r"^[^\w@$|+€£¡(]+|(?<![^\w@$|+])[^\w@$|+]+$")
 # Tells the hash of a word's beginning from that of a whole word.
@@ -188,20 +189,23 @@ def decode(text: str, model: LetterModel) -> str:
 
 def restore(text: str, model: LetterModel) -> str:
     """A token, or a run of short ones, in lower case without marks around it, decoded if it may be disguised."""
-    bare = _EDGES.sub("", text)
-    return decode(bare, model) if _DISGUISED.match(bare) else bare.lower()
+    bare = text if text.isalpha() else _EDGES.sub("", text)
+    # Of a token of letters alone, only repeated ones may hide something.
+    disguised = _REPEATED.search(bare) if bare.isalpha() else _DISGUISED.match(bare)
+    return decode(bare, model) if disguised else bare.lower()
 
 
 def word_features(word: str) -> frozenset[int]:
     """Hashes of a word and of its beginnings."""
     if not word:
         return frozenset()
-    found = [zlib.crc32(word.encode("utf-8", "surrogatepass"))]
+    data = word.encode("utf-32-le", "surrogatepass")
+    found = [zlib.crc32(data)]
     start, read = 0, 0
     for size in PREFIXES:
         if len(word) < size:
             break
-        start, read = zlib.crc32(word[read:size].encode("utf-8", "surrogatepass"), start), size
+        start, read = zlib.crc32(data[read : 4 * size], start), 4 * size
         found.append(start ^ _BEGINNING)
     return frozenset(found)
 
