@@ -1,7 +1,7 @@
 """Near-repeat risk: whether incidents are followed by others nearby more often than chance would have it.
 
-All pairs of incidents count, but none is formed: incidents are added up by place and
-day, and only those exactly at the end of the period are put in order by time of day.
+All pairs of incidents count, but none is formed: running totals in order of time tell
+how many others lie within the period of each incident.
 """
 
 from __future__ import annotations
@@ -14,26 +14,39 @@ from blotter.operators.nearby import places_near, usable_location
 _PLACE = ["latitude", "longitude"]
 
 
-def _pairs_in_time(own: DataFrame, others: DataFrame, keys: list[str], days: int) -> DataFrame:
-    """Per category, how often a row of ``own`` and one of ``others`` with equal ``keys`` are at most ``days`` apart.
-
-    Both have ``ts`` and a number ``n`` of incidents. Whatever is among the others of
-    a row must have that row among its own others, as nearness in time and space has it.
-    """
+def _pairs_in_time(moments: DataFrame, days: int) -> DataFrame:
+    """Per category, how often two of its incidents are at most ``days`` apart, met from both sides; ``n`` happened at each ``ts``."""
     clock = F.hour("ts") * 3600 + F.minute("ts") * 60 + F.expr("extract(SECOND FROM ts)")
-    own, others = (x.select(*keys, F.unix_date(F.col("ts").cast("date")).alias("day"), clock.alias("clock"), "n") for x in (own, others))
-    none = F.lit(0).cast("long")
-    both = own.select("*", F.col("n").alias("own"), none.alias("other")).union(others.select("*", none, F.col("n"))).drop("n")
-    daily = both.groupBy(*keys, "day").agg(F.sum("own").alias("own"), F.sum("other").alias("other"))
-    around = Window.partitionBy(*keys).orderBy("day").rangeBetween(1 - days, days - 1)
-    inside = daily.select("category", (F.col("own") * F.sum("other").over(around)).alias("pairs"))
+    rows = moments.select("category", F.unix_date(F.col("ts").cast("date")).alias("day"), clock.alias("clock"), "n")
+    daily = rows.groupBy("category", "day").agg(F.sum("n").alias("n"))
+    around = Window.partitionBy("category").orderBy("day").rangeBetween(1 - days, days - 1)
+    inside = daily.select("category", (F.col("n") * F.sum("n").over(around)).alias("pairs"))
     # On the last day the others count up to the same time of day; the first day mirrors it.
-    last = own.select("*", F.col("n").alias("own"), none.alias("other")).union(others.withColumn("day", F.col("day") - days).select("*", none, F.col("n")))
-    until = Window.partitionBy(*keys, "day").orderBy("clock").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    none = F.lit(0).cast("long")
+    own = rows.select("category", "day", "clock", F.col("n").alias("own"), none.alias("other"))
+    last = own.union(rows.select("category", F.col("day") - days, "clock", none, "n"))
+    until = Window.partitionBy("category", "day").orderBy("clock").rangeBetween(Window.unboundedPreceding, Window.currentRow)
     edge = last.select("category", (2 * F.col("own") * F.sum("other").over(until)).alias("pairs"))
     return inside.union(edge).groupBy("category").agg(F.sum("pairs").alias("pairs"))
 
 
+def _repeats(events: DataFrame, near: DataFrame, nearby: DataFrame, days: int) -> DataFrame:
+    """Per category, how often two incidents are near and at most ``days`` apart, met from both sides.
+
+    Running totals count the near incidents up to ``days`` after each one. The pairs
+    left out are those further apart, and as many lie too far before as after.
+    ``nearby`` has the number of all near ones per category and place.
+    """
+    none = F.lit(0).cast("long")
+    own = events.select("category", *_PLACE, (F.col("ts") + F.expr(f"INTERVAL '{days}' DAY")).alias("ts"), F.col("n").alias("own"), none.alias("other"))
+    others = events.join(near, _PLACE).select("category", "_lat", "_lon", "ts", none, "n")
+    until = Window.partitionBy("category", *_PLACE).orderBy("ts").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    counted = own.union(others).select("category", (F.col("own") * F.sum("other").over(until)).alias("pairs"))
+    before = counted.groupBy("category").agg(F.sum("pairs").alias("before"))
+    every = nearby.groupBy("category").agg(F.sum(F.col("n") * F.col("near")).alias("every"))
+    return before.join(every, "category").select("category", (2 * F.col("before") - F.col("every")).alias("repeats"))
+
+
 def near_repeat_risk(incidents: DataFrame, radius_m: float = 200.0, days: int = 14) -> DataFrame:
     """Pairs of incidents of each category that are near, soon after each other, and both, against chance.
 
@@ -44,17 +57,16 @@ def near_repeat_risk(incidents: DataFrame, radius_m: float = 200.0, days: int =
     events = usable.groupBy("category", *_PLACE, "ts").agg(F.count(F.lit(1)).alias("n")).checkpoint()
     spots = events.select(*_PLACE).distinct()
     # Each place with all places near it, itself included.
-    near = places_near(spots, spots, radius_m).drop("distance")
-    around = events.join(near, _PLACE).groupBy("category", F.col("_lat").alias("latitude"), F.col("_lon").alias("longitude"), "ts")
-    around = around.agg(F.sum("n").alias("n")).checkpoint()
+    near = places_near(spots, spots, radius_m).drop("distance").checkpoint()
 
     place = ["category", *_PLACE]
     counts = events.groupBy(*place).agg(F.sum("n").alias("n"))
-    nearby = counts.join(around.groupBy(*place).agg(F.sum("n").alias("near")), place)
+    around = counts.join(near, _PLACE).groupBy("category", F.col("_lat").alias("latitude"), F.col("_lon").alias("longitude"))
+    nearby = counts.join(around.agg(F.sum("n").alias("near")), place)
     totals = nearby.groupBy("category").agg(F.sum("n").alias("incidents"), F.sum(F.col("n") * F.col("near")).alias("near"))
     moments = events.groupBy("category", "ts").agg(F.sum("n").alias("n"))
-    soon = _pairs_in_time(moments, moments, ["category"], days).withColumnRenamed("pairs", "soon")
-    repeats = _pairs_in_time(events, around, place, days).withColumnRenamed("pairs", "repeats")
+    soon = _pairs_in_time(moments, days).withColumnRenamed("pairs", "soon")
+    repeats = _repeats(events, near, nearby, days)
     # Each pair was met from both sides, and each incident met itself.
     pairs = {f"{x}_pairs": ((F.col(c) - F.col("incidents")) / 2).cast("long") for x, c in (("near", "near"), ("soon", "soon"), ("repeat", "repeats"))}
     found = totals.join(soon, "category").join(repeats, "category").where("incidents > 1").withColumns(pairs)

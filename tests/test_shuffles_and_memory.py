@@ -17,3 +17,14 @@ def test_weights_do_not_shuffle_rows(spark):
     assert "Exchange hashpartitioning" not in _plan(weights)
     assert {(r[0], r[1]) for r in weights.collect()} == {(1, "grand"), (1, "theft"), (1, "grand theft"), (2, "petty"), (2, "theft"), (2, "petty theft")}
     assert classify.tfidf_weights(rows.where("description IS NULL")).count() == 0
+
+
+def test_repeats_count_the_last_moment_of_the_period(spark):
+    # Made-up incidents for the test: two exactly 14 days apart, one a second later, all at one place.
+    times = ["2020-01-01 00:00:00", "2020-01-15 00:00:00", "2020-01-15 00:00:01"]
+    events = spark.createDataFrame([("A", 1.0, 2.0, t, 1) for t in times], "category string, latitude double, longitude double, ts string, n long")
+    events = events.withColumn("ts", F.col("ts").cast("timestamp_ntz"))
+    near = spark.createDataFrame([(1.0, 2.0, 1.0, 2.0)], "_lat double, _lon double, latitude double, longitude double")
+    nearby = spark.createDataFrame([("A", 3, 3)], "category string, n long, near long")
+    # Each incident with itself, and two pairs from both sides.
+    assert [tuple(r) for r in repeats._repeats(events, near, nearby, 14).collect()] == [("A", 7)]
