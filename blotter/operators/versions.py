@@ -40,31 +40,35 @@ PUBLISHED = "_PUBLISHED"
 # buckets, so more buckets mean smaller rewrites for small batches.
 DEFAULT_BUCKETS = 64
 
+# Buckets are merged in slices, so that a task needn't hold a whole one.
+_SLICE, _SLICES = "_slice", 8
 
-def latest_versions(df: DataFrame, key: str = "incident_id", order: str = "received_at") -> DataFrame:
+
+def latest_versions(df: DataFrame, key: str | list[str] = "incident_id", order: str = "received_at") -> DataFrame:
     """One row per ``key``: the row with the greatest ``order``.
 
-    Spark keeps only the first row of each id within a task before it
-    shuffles, so an id with a very large number of versions costs one row per
-    task.
+    Unless ``df`` comes dealt out by its keys, Spark keeps only the first row of each id
+    within a task before it shuffles, so an id with a very large number of versions
+    costs one row per task.
     """
     newest_first = Window.partitionBy(key).orderBy(F.col(order).desc())
     return df.withColumn("_newest", F.row_number().over(newest_first)).where(F.col("_newest") == 1).drop("_newest")
 
 
-def version_history(df: DataFrame, key: str = "incident_id", order: str = "received_at") -> DataFrame:
+def version_history(df: DataFrame, key: str | list[str] = "incident_id", order: str = "received_at") -> DataFrame:
     """Every version of each ``key``, numbered from 1 by ``order``, with the ``order`` of the next one.
 
     Adds ``version`` and ``valid_to`` (null for the last version). Rows equal
-    in ``key`` and ``order`` are copies and count once; copies are dropped
-    within each task before the shuffle.
+    in ``key`` and ``order`` are copies and count once. Copies lie side by side
+    in the order of versions, so rows are shuffled and sorted once.
     """
-    versions = df.dropDuplicates([key, order])
     oldest_first = Window.partitionBy(key).orderBy(order)
-    return versions.withColumns({
-        "version": F.row_number().over(oldest_first).cast("int"),
-        "valid_to": F.lead(order).over(oldest_first),
+    numbered = df.withColumns({
+        "version": F.dense_rank().over(oldest_first).cast("int"),
+        "_next": F.lead(F.struct(order)).over(oldest_first),
     })
+    last_copy = F.col("_next").isNull() | ~F.col("_next")[order].eqNullSafe(F.col(order))
+    return numbered.where(last_copy).withColumn("valid_to", F.col("_next")[order]).drop("_next")
 
 
 def hash_buckets(buckets: int = DEFAULT_BUCKETS):
@@ -101,7 +105,7 @@ def merge_batch(spark: SparkSession, path: str, batch: DataFrame, key: str = "in
     ``partitioner`` maps the key column to a partition number (default
     :func:`hash_buckets`); a table must always be merged with the same one.
     """
-    merge_rows(spark, path, batch, key, partitioner or hash_buckets(), lambda rows: latest_versions(rows, key, order))
+    merge_rows(spark, path, batch, key, partitioner or hash_buckets(), lambda rows, keys: latest_versions(rows, keys, order))
 
 
 def merge_history(spark: SparkSession, path: str, batch: DataFrame, key: str = "incident_id",
@@ -111,13 +115,15 @@ def merge_history(spark: SparkSession, path: str, batch: DataFrame, key: str = "
     Batches may come in any order and more than once: a version that arrives
     late takes its place between those already stored.
     """
-    merge_rows(spark, path, batch, key, partitioner or hash_buckets(), lambda rows: version_history(rows, key, order))
+    merge_rows(spark, path, batch, key, partitioner or hash_buckets(), lambda rows, keys: version_history(rows, keys, order))
 
 
 def merge_rows(spark: SparkSession, path: str, batch: DataFrame, key: str, part: Callable[[Column], Column],
-           reduce: Callable[[DataFrame], DataFrame], changes: Callable[[DataFrame | None, DataFrame], DataFrame] | None = None) -> None:
+           reduce: Callable[[DataFrame, list[str]], DataFrame], changes: Callable[[DataFrame | None, DataFrame], DataFrame] | None = None) -> None:
     """Replace the partitions that ``batch`` touches with ``reduce`` of their stored and new rows.
 
+    ``reduce`` also gets the columns to group by: the key, after those by which rows are
+    dealt out. So rows are shuffled and sorted once, for grouping and for writing.
     ``changes`` makes a table from the stored rows of these partitions (none at
     first) and the batch. It is added to :func:`changes_path` together with the merge:
     either both take effect or neither.
@@ -133,10 +139,11 @@ def merge_rows(spark: SparkSession, path: str, batch: DataFrame, key: str, part:
             return
         schema = batch.withColumn(BUCKET, F.lit(0).cast("long")).schema
         stored = spark.read.schema(schema).parquet(path).where(F.col(BUCKET).isin(touched)).drop(BUCKET)
-    merged = reduce(batch if stored is None else stored.unionByName(batch)).withColumn(BUCKET, part(F.col(key)))
+    rows = (batch if stored is None else stored.unionByName(batch)).withColumns({BUCKET: part(F.col(key)), _SLICE: F.pmod(F.hash(key), F.lit(_SLICES))})
+    merged = reduce(rows.repartition(BUCKET, _SLICE), [BUCKET, _SLICE, key]).drop(_SLICE)
     if stored is None and changes is None:
         # Nothing is lost if this breaks off: without its mark of success the table counts as absent.
-        _by_bucket(merged).write.mode("overwrite").partitionBy(BUCKET).parquet(path)
+        merged.write.mode("overwrite").partitionBy(BUCKET).parquet(path)
         return
     staging = new_version(f"{path}-merges")
     merged.write.parquet(f"{staging}/rows")

@@ -19,6 +19,31 @@ def test_weights_do_not_shuffle_rows(spark):
     assert classify.tfidf_weights(rows.where("description IS NULL")).count() == 0
 
 
+def test_history_shuffles_rows_once_and_drops_copies(spark):
+    # Made-up versions for the test: incident 1 has a copy and two versions, incident 2 no time.
+    rows = spark.createDataFrame([(1, 5, "a"), (1, 5, "a"), (1, 9, "b"), (2, None, "c")], "incident_id long, received_at int, text string")
+    history = versions.version_history(rows)
+    assert _plan(history).count("Exchange hashpartitioning") == 1
+    assert sorted(map(tuple, history.select("incident_id", "version", "received_at", "valid_to", "text").collect())) == [
+        (1, 1, 5, 9, "a"), (1, 2, 9, None, "b"), (2, 1, None, None, "c")
+    ]
+
+
+def test_merged_rows_are_sorted_once(spark, tmp_path):
+    # Made-up versions for the test.
+    rows = spark.range(100).select((F.col("id") % 40).alias("incident_id"), F.col("id").alias("received_at"))
+    plans = []
+
+    def newest(found, keys):
+        plans.append(_plan(versions.latest_versions(found, keys)))
+        return versions.latest_versions(found, keys)
+
+    versions.merge_rows(spark, str(tmp_path / "store"), rows, "incident_id", versions.hash_buckets(), newest)
+    assert plans[0].count("Exchange") == 1 and plans[0].count("Sort [") == 1
+    stored = versions.read_store(spark, str(tmp_path / "store"), rows)
+    assert sorted(r["received_at"] for r in stored.collect()) == list(range(60, 100))
+
+
 def test_repeats_count_the_last_moment_of_the_period(spark):
     # Made-up incidents for the test: two exactly 14 days apart, one a second later, all at one place.
     times = ["2020-01-01 00:00:00", "2020-01-15 00:00:00", "2020-01-15 00:00:01"]
