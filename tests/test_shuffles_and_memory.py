@@ -44,6 +44,13 @@ def test_merged_rows_are_sorted_once(spark, tmp_path):
     assert sorted(r["received_at"] for r in stored.collect()) == list(range(60, 100))
 
 
+def test_classifier_is_fitted_on_different_descriptions(spark):
+    # Made-up descriptions for the test.
+    rows = spark.createDataFrame([("THEFT", "A")] * 5 + [("ARSON", "B")] * 3, "description string, category string")
+    assert sorted(map(tuple, classify._counted(rows, "category").collect())) == [("A", 5, ["theft"]), ("B", 3, ["arson"])]
+    assert classify.fit_classifier(rows).stages[4].theta.toArray().shape == (2, 2)
+
+
 def test_repeats_count_the_last_moment_of_the_period(spark):
     # Made-up incidents for the test: two exactly 14 days apart, one a second later, all at one place.
     times = ["2020-01-01 00:00:00", "2020-01-15 00:00:00", "2020-01-15 00:00:01"]
