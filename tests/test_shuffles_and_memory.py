@@ -44,6 +44,14 @@ def test_merged_rows_are_sorted_once(spark, tmp_path):
     assert sorted(r["received_at"] for r in stored.collect()) == list(range(60, 100))
 
 
+def test_forest_gets_few_equal_rows_that_weigh_as_much(spark):
+    # Made-up descriptions for the test.
+    rows = spark.createDataFrame([("THEFT", "A")] * 25 + [("theft", "A")] * 5 + [("ARSON", "B")] * 3, "description string, category string")
+    given = classify._forest_rows(classify._counted(rows, "category"), most=10)
+    found = {r["category"]: (r["rows"], round(r["weight"], 9)) for r in given.groupBy("category").agg(F.count("*").alias("rows"), F.sum("weight").alias("weight")).collect()}
+    assert found == {"A": (10, 30.0), "B": (3, 3.0)}
+
+
 def test_classifier_is_fitted_on_different_descriptions(spark):
     # Made-up descriptions for the test.
     rows = spark.createDataFrame([("THEFT", "A")] * 5 + [("ARSON", "B")] * 3, "description string, category string")
