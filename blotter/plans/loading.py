@@ -47,7 +47,9 @@ def load_enriched_incidents(spark: SparkSession, tables_dir: str, path: str | No
     category (the writer sorts by year anyway), so Parquet row-group
     statistics let district and category filters skip row groups.
     """
-    enriched = enriched_incidents(spark, tables_dir).sortWithinPartitions("year", "district", "category")
+    # Dealt out first, so that a sort never holds all that one task read.
+    dealt = enriched_incidents(spark, tables_dir).hint("rebalance", "year", "district")
+    enriched = dealt.sortWithinPartitions("year", "district", "category")
     return store_result(enriched, stored_incidents_root(spark, tables_dir), path, ["year"])
 
 

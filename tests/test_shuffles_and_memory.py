@@ -68,3 +68,12 @@ def test_repeats_count_the_last_moment_of_the_period(spark):
     nearby = spark.createDataFrame([("A", 3, 3)], "category string, n long, near long")
     # Each incident with itself, and two pairs from both sides.
     assert [tuple(r) for r in repeats._repeats(events, near, nearby, 14).collect()] == [("A", 7)]
+
+
+def test_enriched_table_has_few_files(spark, data_root, tmp_path):
+    feed = spark.read.parquet(f"{data_root}/sf0.001/incident_feed.parquet").where("dates LIKE '2014-%'")
+    feed.repartition(6).write.parquet(str(tmp_path / "tables/incident_feed.parquet"))
+    spark.read.parquet(f"{data_root}/sf0.001/severity_levels.parquet").write.parquet(str(tmp_path / "tables/severity_levels.parquet"))
+    loaded = loading.load_enriched_incidents(spark, str(tmp_path / "tables"), str(tmp_path / "out"))
+    assert loaded.count() == feed.count()
+    assert len(list((tmp_path / "out/year=2014").glob("*.parquet"))) == 1
