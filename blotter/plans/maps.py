@@ -70,7 +70,7 @@ def nearby_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Each incident counts once, by its current version.
     """
-    current = latest_versions(enriched_incidents(spark, tables_dir))
+    current = latest_versions(enriched_incidents(spark, tables_dir).select("incident_id", "received_at", "latitude", "longitude", "category", "severity"))
     return incidents_near(tables.entered_points(spark, tables_dir), current, geo.CIRCLE_RADIUS_M)
 
 
@@ -93,7 +93,9 @@ def known_around_points(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def repeat_risk_per_category(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether incidents of a category are followed by others nearby within two weeks more often than by chance."""
-    return near_repeat_risk(latest_versions(enriched_incidents(spark, tables_dir)))
+    return near_repeat_risk(latest_versions(
+        enriched_incidents(spark, tables_dir).select("incident_id", "received_at", "latitude", "longitude", "category", "ts")
+    ))
 
 
 def build_map_layers(spark: SparkSession, tables_dir: str) -> DataFrame:
