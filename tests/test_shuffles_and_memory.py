@@ -70,10 +70,20 @@ def test_repeats_count_the_last_moment_of_the_period(spark):
     assert [tuple(r) for r in repeats._repeats(events, near, nearby, 14).collect()] == [("A", 7)]
 
 
-def test_enriched_table_has_few_files(spark, data_root, tmp_path):
-    feed = spark.read.parquet(f"{data_root}/sf0.001/incident_feed.parquet").where("dates LIKE '2014-%'")
+def test_enriched_table_has_few_files(spark, tmp_path):
+    # Made-up incidents for the test, read by six tasks.
+    feed = spark.range(60).select(
+        F.col("id").alias("incident_id"), F.lit("2014-03-01 10:00:00").alias("dates"), F.lit("ARSON").alias("category"),
+        *[F.lit("x").alias(c) for c in ("descript", "day_of_week", "pd_district", "resolution", "address")],
+        F.lit(1.0).alias("latitude_y"), F.lit(2.0).alias("longitude_x"), F.lit("2014-03-02").cast("timestamp_ntz").alias("received_at"),
+    )
     feed.repartition(6).write.parquet(str(tmp_path / "tables/incident_feed.parquet"))
-    spark.read.parquet(f"{data_root}/sf0.001/severity_levels.parquet").write.parquet(str(tmp_path / "tables/severity_levels.parquet"))
-    loaded = loading.load_enriched_incidents(spark, str(tmp_path / "tables"), str(tmp_path / "out"))
-    assert loaded.count() == feed.count()
+    levels = spark.createDataFrame([("ARSON", 4, "High", "red")], "category string, level int, label string, colour string")
+    levels.write.parquet(str(tmp_path / "tables/severity_levels.parquet"))
+    with_files = spark.conf.get("spark.sql.files.openCostInBytes")
+    spark.conf.set("spark.sql.files.openCostInBytes", "128m")
+    try:
+        assert loading.load_enriched_incidents(spark, str(tmp_path / "tables"), str(tmp_path / "out")).count() == 60
+    finally:
+        spark.conf.set("spark.sql.files.openCostInBytes", with_files)
     assert len(list((tmp_path / "out/year=2014").glob("*.parquet"))) == 1
