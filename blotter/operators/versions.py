@@ -24,6 +24,7 @@ of a large table.
 from __future__ import annotations
 
 from collections.abc import Callable
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -43,6 +44,9 @@ DEFAULT_BUCKETS = 64
 # Buckets are merged in slices, so that a task needn't hold a whole one.
 _SLICE, _SLICES = "_slice", 8
 
+# Rows of a slice at most, on average; larger merges get more slices and tasks.
+_SLICE_ROWS = 100_000
+
 
 def latest_versions(df: DataFrame, key: str | list[str] = "incident_id", order: str = "received_at") -> DataFrame:
     """One row per ``key``: the row with the greatest ``order``.
@@ -139,8 +143,8 @@ def merge_rows(spark: SparkSession, path: str, batch: DataFrame, key: str, part:
             return
         schema = batch.withColumn(BUCKET, F.lit(0).cast("long")).schema
         stored = spark.read.schema(schema).parquet(path).where(F.col(BUCKET).isin(touched)).drop(BUCKET)
-    rows = (batch if stored is None else stored.unionByName(batch)).withColumns({BUCKET: part(F.col(key)), _SLICE: F.pmod(F.hash(key), F.lit(_SLICES))})
-    merged = reduce(rows.repartition(BUCKET, _SLICE), [BUCKET, _SLICE, key]).drop(_SLICE)
+    rows = (batch if stored is None else stored.unionByName(batch)).withColumn(BUCKET, part(F.col(key)))
+    merged = reduce(_by_slice(rows, key), [BUCKET, _SLICE, key]).drop(_SLICE)
     if stored is None and changes is None:
         # Nothing is lost if this breaks off: without its mark of success the table counts as absent.
         merged.write.mode("overwrite").partitionBy(BUCKET).parquet(path)
@@ -154,6 +158,17 @@ def merge_rows(spark: SparkSession, path: str, batch: DataFrame, key: str, part:
     _delete(spark, staging)
 
 
+def _by_slice(rows: DataFrame, key: str) -> DataFrame:
+    """Rows dealt out by slices of their buckets; more rows get more slices and tasks, so a task's share stays the same."""
+    sizes = [r["count"] for r in rows.groupBy(BUCKET).count().collect()]
+    slices = max(_SLICES, ceil(max(sizes, default=0) / _SLICE_ROWS))
+    tasks = ceil(sum(sizes) / _SLICE_ROWS)
+    sliced = rows.withColumn(_SLICE, F.pmod(F.hash(key), F.lit(slices)))
+    if tasks > int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+        return sliced.repartition(tasks, BUCKET, _SLICE)
+    return sliced.repartition(BUCKET, _SLICE)
+
+
 def changes_path(path: str) -> str:
     """Where the changes that merges into ``path`` made are kept, a partition for each merge."""
     return f"{path}-changes"

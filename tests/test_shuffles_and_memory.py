@@ -44,6 +44,13 @@ def test_merged_rows_are_sorted_once(spark, tmp_path):
     assert sorted(r["received_at"] for r in stored.collect()) == list(range(60, 100))
 
 
+def test_larger_merges_get_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(versions, "_SLICE_ROWS", 100)
+    rows = spark.range(20_000).select(F.col("id").alias("incident_id"), (F.col("id") % 2).alias(versions.BUCKET))
+    tasks = versions._by_slice(rows, "incident_id").groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in tasks) == 20_000 and max(r["count"] for r in tasks) < 1_000
+
+
 def test_forest_gets_few_equal_rows_that_weigh_as_much(spark):
     # Made-up descriptions for the test.
     rows = spark.createDataFrame([("THEFT", "A")] * 25 + [("theft", "A")] * 5 + [("ARSON", "B")] * 3, "description string, category string")
