@@ -1,5 +1,6 @@
 """Jobs over the whole feed shuffle and sort its rows as seldom as they can."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from blotter.operators import classify, repeats, versions
@@ -66,6 +67,21 @@ def test_classifier_is_fitted_on_different_descriptions(spark):
     assert classify.fit_classifier(rows).stages[4].theta.toArray().shape == (2, 2)
 
 
+@pytest.mark.parametrize("estimator", ["naive_bayes", "random_forest"])
+def test_classifier_reads_its_rows_once(spark, estimator):
+    # Made-up descriptions for the test.
+    rows = spark.createDataFrame([("ARSON", "B")] * 3 + [("FRAUD", "A")] * 3 + [("THEFT", "C")] * 5, "description string, category string")
+    read = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    model = classify.fit_classifier(rows.mapInArrow(counting, rows.schema), estimator)
+    assert read.value == 11 and classify.model_labels(model) == ["C", "A", "B"]
+
+
 def test_repeats_count_the_last_moment_of_the_period(spark):
     # Made-up incidents for the test: two exactly 14 days apart, one a second later, all at one place.
     times = ["2020-01-01 00:00:00", "2020-01-15 00:00:00", "2020-01-15 00:00:01"]
