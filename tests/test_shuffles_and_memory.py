@@ -60,6 +60,18 @@ def test_forest_gets_few_equal_rows_that_weigh_as_much(spark):
     assert found == {"A": (10, 30.0), "B": (3, 3.0)}
 
 
+def test_few_rows_of_a_forest_stay_in_one_task(spark, monkeypatch, tmp_path):
+    # Made-up descriptions for the test.
+    rows = spark.createDataFrame([("THEFT", "A")] * 25 + [("ARSON", "B")] * 30, "description string, category string")
+    counted = classify._counted(rows, "category")
+    assert classify._forest_rows(counted).rdd.getNumPartitions() == 1
+    classify.fit_classifier(rows, "random_forest").write().save(str(tmp_path / "model"))
+    forest = classify.load_model(str(tmp_path / "model")).stages[4]
+    assert (forest.getNumTrees, len(forest.trees), forest.getOrDefault("maxDepth"), forest.numClasses) == (100, 100, 30, 2)
+    monkeypatch.setattr(classify, "FOREST_TASK_ROWS", 5)
+    assert classify._forest_rows(counted).rdd.getNumPartitions() == 4
+
+
 def test_classifier_is_fitted_on_different_descriptions(spark):
     # Made-up descriptions for the test.
     rows = spark.createDataFrame([("THEFT", "A")] * 5 + [("ARSON", "B")] * 3, "description string, category string")
